@@ -133,3 +133,36 @@ def count_at_or_above(
         .withColumn(name, (F.coalesce("_above", F.lit(0)) + F.coalesce("_inside", F.lit(0))).cast("long"))
         .drop("_above", "_inside")
     )
+
+
+def running_total(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+    value: str,
+    how: str = "sum",
+    name: str | None = None,
+) -> DataFrame:
+    """Add ``name``: the sum (or max) of ``value`` over the key's rows up to and
+    including each row in ``order``.
+
+    Within a block a window runs over the block's rows only; earlier blocks contribute
+    one carried total each, from a per-block table. ``block`` must be non-decreasing in
+    ``order``. Rows that tie on ``order`` see each other only in the order Spark gives
+    them, so make ``order`` total where ties matter.
+    """
+    keys = list(keys)
+    name = name or f"{how}_{value}"
+    agg = {"sum": F.sum, "max": F.max}[how]
+    staged = df.withColumn(BLOCK, block)
+    per_block = staged.groupBy(*keys, BLOCK).agg(agg(value).alias("_b"))
+    earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_block.select(*keys, BLOCK, agg("_b").over(earlier).alias("_carry"))
+    local = Window.partitionBy(*keys, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = staged.withColumn("_local", agg(value).over(local)).join(carried, [*keys, BLOCK])
+    if how == "sum":
+        total = F.coalesce(F.col("_carry"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0))
+    else:
+        total = F.greatest(F.col("_carry"), F.col("_local"))
+    return summed.withColumn(name, total).drop(BLOCK, "_carry", "_local")
