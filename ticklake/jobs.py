@@ -16,7 +16,9 @@ from ticklake.operators import archive as arc
 from ticklake.operators import logs, offsets, reads, records, retention, sessions
 from ticklake.session import configure, scratch_path
 from ticklake.sources import tables
-from ticklake.sources.topic import write_messages
+from ticklake.sources.topic import TopicSource, write_messages
+from ticklake.streaming import consumers, store_sync, views
+from ticklake.functions.timefmt import epoch_to_live_text
 
 # Default parameters: the busiest symbol, a snapshot id and a moment inside the feed's week.
 SYMBOL = "NNZT"
@@ -386,3 +388,149 @@ def session_deliveries(spark: SparkSession, base: str, as_of: str = AS_OF, ttl_s
 def live_frame_fanout(spark: SparkSession, base: str) -> DataFrame:
     configure(spark)
     return sessions.live_frame_fanout(tables.ws_sessions(spark, base), _log(spark, base))
+
+
+# --- streaming consumers and views --------------------------------------------------------
+#
+# These jobs start Structured Streaming queries over the landed tables, drain what is there
+# (``availableNow``) and return the tables the queries wrote. Deployed against Kafka, the
+# same ``start_*`` functions run with a processing-time trigger and never stop.
+
+
+def landed_topic(base: str) -> TopicSource:
+    """The topic's landed copy under ``base`` as a stream source."""
+    return TopicSource(path=f"{base}/topic_messages.parquet*", options={"basePath": base})
+
+
+def _consumer_sinks(dest: str) -> consumers.Sinks:
+    return consumers.Sinks(table=f"{dest}/table", quarantine=f"{dest}/quarantine", metrics=f"{dest}/metrics")
+
+
+def _run_live(spark: SparkSession, base: str, dest: str):
+    sinks = _consumer_sinks(dest)
+    query = consumers.start_live_consumer(
+        spark, landed_topic(base), sinks, f"{dest}/_checkpoint", trigger=None, starting="earliest"
+    )
+    query.awaitTermination()
+    return sinks
+
+
+def _run_archive(spark: SparkSession, base: str, dest: str):
+    sinks = _consumer_sinks(dest)
+    query = consumers.start_archive_consumer(spark, landed_topic(base), sinks, f"{dest}/_checkpoint", trigger=None)
+    query.awaitTermination()
+    return sinks
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    try:
+        return spark.read.parquet(path)
+    except Exception:
+        return spark.createDataFrame([], schema)
+
+
+def live_ingest_to_log(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Run the live consumer over the topic from its earliest record; return the log."""
+    configure(spark)
+    sinks = _run_live(spark, base, _out(spark, out, "live"))
+    return spark.read.parquet(sinks.table).select(*consumers.LOG_COLUMNS)
+
+
+def archive_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Run the archive consumer over the topic from its earliest record; return the archive."""
+    configure(spark)
+    sinks = _run_archive(spark, base, _out(spark, out, "archive"))
+    return spark.read.parquet(sinks.table).select(*consumers.ARCHIVE_COLUMNS)
+
+
+def dual_consumer_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Run both consumers side by side on the topic, each with its own checkpoint, and
+    report what each accepted and rejected."""
+    configure(spark)
+    dest = _out(spark, out, "dual")
+    archive_sinks = _consumer_sinks(f"{dest}/archive")
+    live_sinks = _consumer_sinks(f"{dest}/live")
+    queries = [
+        consumers.start_archive_consumer(spark, landed_topic(base), archive_sinks, f"{dest}/archive/_checkpoint", trigger=None),
+        consumers.start_live_consumer(
+            spark, landed_topic(base), live_sinks, f"{dest}/live/_checkpoint", trigger=None, starting="earliest"
+        ),
+    ]
+    for query in queries:
+        query.awaitTermination()
+    rows = []
+    for sink, sinks in (("archive", archive_sinks), ("log", live_sinks)):
+        accepted = spark.read.parquet(sinks.table).select(F.count(F.lit(1)).alias("n"))
+        rejected = _read_or_empty(spark, sinks.quarantine, "topic string").select(F.count(F.lit(1)).alias("n"))
+        rows.append(
+            accepted.crossJoin(rejected.withColumnRenamed("n", "r")).select(
+                F.lit(sink).alias("sink"), F.col("n").alias("accepted"), F.col("r").alias("rejected")
+            )
+        )
+    return rows[0].unionByName(rows[1])
+
+
+def consumer_batch_metrics(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Per committed micro-batch of the live consumer: rows processed, rows rejected,
+    write time in ms and write attempts."""
+    configure(spark)
+    sinks = _run_live(spark, base, _out(spark, out, "live"))
+    return spark.read.parquet(sinks.metrics).select("batch_id", "processed", "errors", "write_ms", "attempts")
+
+
+def live_source_batches(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Per micro-batch and partition of the rate-limited live source: records, offset range
+    and offsets skipped."""
+    configure(spark)
+    dest = _out(spark, out, "source-batches")
+    src = TopicSource(path=landed_topic(base).path, options={**landed_topic(base).options, "latestFirst": "false"})
+    query = views.start_source_batches(spark, src, f"{dest}/batches", f"{dest}/_checkpoint", trigger=None)
+    query.awaitTermination()
+    return spark.read.parquet(f"{dest}/batches")
+
+
+def tail_symbol_stream(
+    spark: SparkSession, base: str, symbol: str = SYMBOL, cursor: str = CURSOR, out: str | None = None
+) -> DataFrame:
+    """Follow one symbol's log from a cursor; returns what the tail delivered."""
+    configure(spark)
+    dest = _out(spark, out, "tail")
+    query = views.start_tail(
+        spark, f"{base}/log_entries.parquet*", symbol, f"{dest}/entries", f"{dest}/_checkpoint", cursor, base_path=base, trigger=None
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{dest}/entries")
+
+
+def latest_quote_stream(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Latest quote per ticker kept by a streaming aggregation over the topic."""
+    configure(spark)
+    dest = _out(spark, out, "latest-quotes")
+    query = views.start_latest_quotes(spark, landed_topic(base), f"{dest}/updates", f"{dest}/_checkpoint", trigger=None)
+    query.awaitTermination()
+    return views.current_rows(spark, f"{dest}/updates", "ticker")
+
+
+def stream_sizes_live(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Entry counts per ticker log kept by a streaming aggregation over the exported log."""
+    configure(spark)
+    dest = _out(spark, out, "log-sizes")
+    query = views.start_log_sizes(
+        spark, f"{base}/log_entries.parquet*", f"{dest}/updates", f"{dest}/_checkpoint", base_path=base, trigger=None
+    )
+    query.awaitTermination()
+    return views.current_rows(spark, f"{dest}/updates", "stream_key")
+
+
+def keyed_store_sync(spark: SparkSession, base: str, ttl_s: int = 86_400) -> DataFrame:
+    """The commands the live consumer sends to the keyed stream store for every accepted
+    tick: per key, appends in offset order and the expiry reset, grouped into pipelines.
+
+    Offline there is no store; ``ticklake.streaming.store_sync.push`` sends the same rows
+    to one through a client factory.
+    """
+    configure(spark)
+    ticks = records.accepted(_topic(spark, base), live=True, keep=("timestamp",))
+    entries = records.assign_entry_ids(records.enrich_log_entry(ticks, F.col("timestamp")))
+    entries = entries.withColumn("created_at", epoch_to_live_text(F.col("created_at")))
+    return store_sync.commands(entries, ttl_s)
