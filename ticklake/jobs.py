@@ -26,6 +26,13 @@ AS_OF = "2026-03-09T00:00:00"
 SNAPSHOT_ID = "1772841600000-0"
 CURSOR = "1772712000000-0"
 ARCHIVE_GROUP = "archive_writers"
+ACTIVE_AS_OF = "2026-03-05T12:00:00"
+PAGE_SIZE = 100
+# Length limit used by default here: small enough that the week's logs are actually trimmed.
+TRIM_MAX_LEN = 100
+MAX_AGE_S = 86_400
+TTL_S = 86_400
+REPLAY_PARTITION = 3
 
 
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
@@ -121,7 +128,7 @@ def dedupe_landed_messages(spark: SparkSession, base: str) -> DataFrame:
     return records.distinct_records(_topic(spark, base))
 
 
-def replay_partition(spark: SparkSession, base: str, partition: int = 3) -> DataFrame:
+def replay_partition(spark: SparkSession, base: str, partition: int = REPLAY_PARTITION) -> DataFrame:
     """One partition from its first offset, in offset order (the console replay)."""
     wire = _topic(spark, base).where(F.col("partition") == F.lit(partition))
     return records.distinct_records(wire).select("offset", "key", "value", "timestamp").orderBy("offset")
@@ -277,11 +284,11 @@ def history(spark: SparkSession, base: str, symbol: str = SYMBOL, newest_first:
     return reads.history(_log(spark, base), symbol, newest_first)
 
 
-def read_after(spark: SparkSession, base: str, symbol: str = SYMBOL, cursor: str = CURSOR, count: int = 100) -> DataFrame:
+def read_after(spark: SparkSession, base: str, symbol: str = SYMBOL, cursor: str = CURSOR, count: int = PAGE_SIZE) -> DataFrame:
     return reads.read_after(_log(spark, base), symbol, cursor, count)
 
 
-def cursor_pages(spark: SparkSession, base: str, count: int = 100) -> DataFrame:
+def cursor_pages(spark: SparkSession, base: str, count: int = PAGE_SIZE) -> DataFrame:
     return reads.cursor_pages(_log(spark, base), count)
 
 
@@ -312,24 +319,24 @@ def _entries_as_of(spark: SparkSession, base: str, as_of: str) -> tuple[DataFram
     return retention.log_as_of(_log(spark, base), as_of_ms), as_of_ms
 
 
-def trim_by_length(spark: SparkSession, base: str, max_len: int = 100, as_of: str = AS_OF) -> DataFrame:
+def trim_by_length(spark: SparkSession, base: str, max_len: int = TRIM_MAX_LEN, as_of: str = AS_OF) -> DataFrame:
     rows, _ = _entries_as_of(spark, base, as_of)
     return retention.keep_newest(rows, max_len).select("stream_key", "entry_id")
 
 
-def trim_by_age(spark: SparkSession, base: str, max_age_s: float = 86_400, as_of: str = AS_OF) -> DataFrame:
+def trim_by_age(spark: SparkSession, base: str, max_age_s: float = MAX_AGE_S, as_of: str = AS_OF) -> DataFrame:
     rows, as_of_ms = _entries_as_of(spark, base, as_of)
     return retention.keep_recent(rows, max_age_s, as_of_ms).select("stream_key", "entry_id")
 
 
 def trim_stream(
-    spark: SparkSession, base: str, max_len: int | None = 100, max_age_s: float | None = 86_400, as_of: str = AS_OF
+    spark: SparkSession, base: str, max_len: int | None = TRIM_MAX_LEN, max_age_s: float | None = MAX_AGE_S, as_of: str = AS_OF
 ) -> DataFrame:
     rows, as_of_ms = _entries_as_of(spark, base, as_of)
     return retention.trim(rows, max_len, max_age_s, as_of_ms).select("stream_key", "entry_id")
 
 
-def expire_idle_streams(spark: SparkSession, base: str, ttl_s: float = 86_400, as_of: str = AS_OF) -> DataFrame:
+def expire_idle_streams(spark: SparkSession, base: str, ttl_s: float = TTL_S, as_of: str = AS_OF) -> DataFrame:
     rows, as_of_ms = _entries_as_of(spark, base, as_of)
     return retention.expire_idle(rows, ttl_s, as_of_ms).select("stream_key", "entry_id")
 
@@ -338,9 +345,9 @@ def store_state_as_of(
     spark: SparkSession,
     base: str,
     as_of: str = AS_OF,
-    ttl_s: float | None = 86_400,
-    max_len: int | None = 100,
-    max_age_s: float | None = 86_400,
+    ttl_s: float | None = TTL_S,
+    max_len: int | None = TRIM_MAX_LEN,
+    max_age_s: float | None = MAX_AGE_S,
     out: str | None = None,
 ) -> DataFrame:
     """The store's content at ``as_of``, written as a new log snapshot."""
@@ -351,7 +358,7 @@ def store_state_as_of(
     return spark.read.parquet(dest)
 
 
-def approx_trim_by_length(spark: SparkSession, base: str, max_len: int = 100, as_of: str = AS_OF) -> DataFrame:
+def approx_trim_by_length(spark: SparkSession, base: str, max_len: int = TRIM_MAX_LEN, as_of: str = AS_OF) -> DataFrame:
     rows, _ = _entries_as_of(spark, base, as_of)
     return retention.approx_trim_sizes(rows, max_len)
 
@@ -359,8 +366,8 @@ def approx_trim_by_length(spark: SparkSession, base: str, max_len: int = 100, as
 def retention_cleanup(
     spark: SparkSession,
     base: str,
-    max_len: int | None = 100,
-    max_age_s: float | None = 86_400,
+    max_len: int | None = TRIM_MAX_LEN,
+    max_age_s: float | None = MAX_AGE_S,
     as_of: str = AS_OF,
     out: str | None = None,
 ) -> DataFrame:
@@ -371,7 +378,7 @@ def retention_cleanup(
 # --- viewer sessions --------------------------------------------------------------------
 
 
-def active_sessions_by_symbol(spark: SparkSession, base: str, as_of: str = "2026-03-05T12:00:00") -> DataFrame:
+def active_sessions_by_symbol(spark: SparkSession, base: str, as_of: str = ACTIVE_AS_OF) -> DataFrame:
     configure(spark)
     return sessions.active_sessions(tables.ws_sessions(spark, base), as_of)
 
@@ -380,7 +387,7 @@ def empty_history_sessions(spark: SparkSession, base: str) -> DataFrame:
     return sessions.empty_history_sessions(tables.ws_sessions(spark, base), _log(spark, base))
 
 
-def session_deliveries(spark: SparkSession, base: str, as_of: str = AS_OF, ttl_s: float = 86_400) -> DataFrame:
+def session_deliveries(spark: SparkSession, base: str, as_of: str = AS_OF, ttl_s: float = TTL_S) -> DataFrame:
     configure(spark)
     return sessions.session_deliveries(tables.ws_sessions(spark, base), _log(spark, base), as_of, ttl_s)
 
