@@ -62,3 +62,57 @@ def classify(value: bytes | None, live: bool = False):
     if live and (ticker is None or price is None or volume is None):
         return ("null_field", None, None, None, None)
     return (None, ticker, price, volume, created)
+
+
+def decode(value: bytes | None):
+    """(ticker, price, volume, created_at): each field filled when the payload is a readable
+    object and the field is present, non-null and of its required type."""
+    if value is None or len(value) == 0:
+        return (None, None, None, None)
+    try:
+        text = bytes(value).decode("utf-8")
+    except UnicodeDecodeError:
+        return (None, None, None, None)
+    ok, doc = _first_value(text)
+    if not ok or not isinstance(doc, dict):
+        return (None, None, None, None)
+
+    def num(v):
+        return isinstance(v, tuple) and v[0] in ("int", "float")
+
+    t, p, v, c = (doc.get(f) for f in ("ticker", "price", "volume", "created_at"))
+    ticker = t if isinstance(t, str) else (t[1] if num(t) else None)
+    price = float(p[1]) if num(p) else None
+    volume = int(v[1]) if isinstance(v, tuple) and v[0] == "int" and -(2**31) <= int(v[1]) < 2**31 else None
+    created = float(c[1]) if num(c) else None
+    return (ticker, price, volume, created)
+
+
+def archive_time(created: float):
+    """The archive's zoneless UTC time: epoch seconds rounded half to even to the microsecond."""
+    import datetime as dt
+
+    return dt.datetime.fromtimestamp(created, dt.timezone.utc).replace(tzinfo=None)
+
+
+def key_ticker(key: bytes | None):
+    """The ticker a message key names: exactly one JSON string or number, else None."""
+    if key is None:
+        return None
+    try:
+        text = bytes(key).decode("utf-8")
+    except UnicodeDecodeError:
+        return None
+    dec = json.JSONDecoder(parse_constant=_strict_constant, parse_int=lambda t: ("int", t), parse_float=lambda t: ("float", t))
+    body = text.strip(_WS)
+    try:
+        value, end = dec.raw_decode(body)
+    except ValueError:
+        return None
+    if end != len(body):
+        return None
+    if isinstance(value, str):
+        return value
+    if isinstance(value, tuple):
+        return value[1]
+    return None
