@@ -506,7 +506,9 @@ def tail_symbol_stream(
         spark, f"{base}/log_entries.parquet*", symbol, f"{dest}/entries", f"{dest}/_checkpoint", cursor, base_path=base, trigger=None
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{dest}/entries")
+    return _read_or_empty(spark, f"{dest}/entries", "entry_id string, price string, volume string, created_at string, processed_at string").select(
+        "entry_id", *logs.TEXT_FIELDS
+    )
 
 
 def latest_quote_stream(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -526,7 +528,7 @@ def stream_sizes_live(spark: SparkSession, base: str, out: str | None = None) ->
         spark, f"{base}/log_entries.parquet*", f"{dest}/updates", f"{dest}/_checkpoint", base_path=base, trigger=None
     )
     query.awaitTermination()
-    return views.current_rows(spark, f"{dest}/updates", "stream_key")
+    return views.current_sizes(spark, f"{dest}/updates")
 
 
 def keyed_store_sync(spark: SparkSession, base: str, ttl_s: int = 86_400) -> DataFrame:
