@@ -10,7 +10,7 @@ from ticklake.session import local_session
 def spark():
     session = local_session("ticklake-tests", cores="4", shuffle_partitions=8)
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ticklake-test-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ticklake-test-ckpt-"))
     yield session
     session.stop()
 

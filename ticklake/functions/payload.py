@@ -49,30 +49,30 @@ def with_tick_fields(df: DataFrame, value: str = "value", live: bool = False) ->
     are filled for every readable object (a field is null when absent, null or of the wrong
     type), whatever the reason; callers null them out for rejected rows where needed.
 
-    The work is split into three projections so the parsed document and the field types
-    are columns the next step reads, rather than expressions Catalyst would repeat: a
-    project that references an expensive alias more than once is not collapsed.
+    The work is split into steps so the parsed document and the field types are columns
+    the next step reads, rather than expressions Catalyst would repeat.
     """
     v = F.col(value)
     text = v.cast("string")
     empty = v.isNull() | (F.octet_length(v) == 0)
     utf8 = F.is_valid_utf8(text)
-    staged = df.withColumns(
-        {
-            "_empty": empty,
-            "_utf8": utf8,
-            "_doc": F.when(~empty & utf8, F.try_parse_json(text)),
-        }
-    )
+    # The parsed document comes out of a generator (``inline`` of a one-element array), so
+    # it is an attribute of its own: a later filter on ``reason`` cannot be pushed below it
+    # with the parse expression copied into the predicate, and projections cannot inline it.
+    # Each payload is parsed exactly once per row, whatever the caller does next.
+    parsed = F.struct(empty.alias("_empty"), utf8.alias("_utf8"), F.when(~empty & utf8, F.try_parse_json(text)).alias("_doc"))
+    staged = df.select("*", F.inline(F.array(parsed)))
     doc = F.col("_doc")
     kinds = {f"_kind_{name}": F.schema_of_variant(F.variant_get(doc, f"$.{name}", "variant")) for name in TICK_FIELDS}
-    staged = staged.withColumns(
-        {
-            "_is_object": F.schema_of_variant(doc).startswith("OBJECT"),
-            **kinds,
-            "_volume_int": F.try_variant_get(doc, "$.volume", "int"),
-        }
+    # The type probes come out of a generator too, for the same reason as the document.
+    probes = F.struct(
+        # Once the text parsed, its first value is an object exactly when the first
+        # character after JSON white space is "{": cheaper than typing the whole document.
+        text.rlike(r"^[ \t\n\r]*\{").alias("_is_object"),
+        *[k.alias(name) for name, k in kinds.items()],
+        F.try_variant_get(doc, "$.volume", "int").alias("_volume_int"),
     )
+    staged = staged.select("*", F.inline(F.array(probes)))
     kind = {name: F.col(f"_kind_{name}") for name in TICK_FIELDS}
     is_null = {name: kind[name] == F.lit("VOID") for name in TICK_FIELDS}
     missing = F.lit(False)

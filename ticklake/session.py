@@ -41,15 +41,16 @@ def local_session(app_name: str = "ticklake", cores: str = "*", shuffle_partitio
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    A cluster names it in ``spark.checkpoint.dir``; when it is unset (single-machine runs
-    and tests) a fresh local folder is created and recorded in the session so later calls
-    reuse it.
+    A cluster names it in ``spark.checkpoint.dir``. When that is unset (single-machine runs
+    and tests) the folder given to ``SparkContext.setCheckpointDir`` is used, and failing
+    that a fresh local folder is created and registered there for later calls.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="ticklake-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir() or root
     return root
 
 

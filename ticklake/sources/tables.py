@@ -24,8 +24,20 @@ def read_table(spark: SparkSession, base: str, name: str, columns: list[str] | N
     return df.select(*columns) if columns else df
 
 
+def widen(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its input yields fewer splits than that.
+
+    Parsing payloads costs far more than reading them, and a source made of one large
+    unsplittable file (one Parquet row group) would otherwise parse in a single task. The
+    check is on the planned scan, so an input of many files is left as it is and pays no
+    extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def topic_messages(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
-    return read_table(spark, base, "topic_messages", columns)
+    return widen(read_table(spark, base, "topic_messages", columns))
 
 
 def log_entries(spark: SparkSession, base: str) -> DataFrame:
