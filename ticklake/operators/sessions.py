@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.operators.logs import PREFIX, entries
-from ticklake.plans.ordered import previous_row, running_total
+from ticklake.plans.ordered import positions, previous_row, running_total, running_totals
 
 BLOCK_MS = 3_600_000
 
@@ -65,19 +65,24 @@ def session_deliveries(sessions: DataFrame, log: DataFrame, as_of: str, ttl_s: f
     """
     ttl_ms = int(round(ttl_s * 1000))
     arrivals = _arrivals(log)
-    # Position of each entry in its log and the position where its current run began.
-    gaps = previous_row(arrivals, ["stream_key"], ["ms", "seq"], F.floor(F.col("ms") / BLOCK_MS), ["ms"])
-    marked = gaps.withColumns(
-        {
-            "_one": F.lit(1),
-            "_starts": F.col("prev_ms").isNull() | (F.col("ms") - F.col("prev_ms") > ttl_ms),
-        }
+    block = F.floor(F.col("ms") / BLOCK_MS)
+    # Each entry's position in its log, and whether it starts a run (first entry, or the
+    # first after a gap longer than the TTL, when the store had expired the key).
+    gaps = previous_row(arrivals, ["stream_key"], ["ms", "seq"], block, ["ms"])
+    ranked = positions(gaps, ["stream_key"], ["ms", "seq"], block, name="_pos")
+    entry_rows = ranked.select(
+        "stream_key",
+        "ms",
+        F.lit(0).alias("_kind"),
+        "seq",
+        F.lit(1).alias("_one"),
+        F.when(F.col("prev_ms").isNull() | (F.col("ms") - F.col("prev_ms") > ttl_ms), F.col("_pos")).alias("_start_pos"),
+        F.col("ms").alias("_entry_ms"),
+        F.lit(None).cast("long").alias("session_id"),
+        F.lit(None).cast("string").alias("_probe"),
     )
     # A sweep per log: entries, and one probe at each session's connect and end moment.
     # Entries sort before probes at the same millisecond ("at or before").
-    entry_rows = marked.select(
-        "stream_key", "ms", F.lit(0).alias("_kind"), "seq", "_one", "_starts", F.lit(None).cast("long").alias("session_id"), F.lit(None).cast("string").alias("_probe")
-    )
     end = F.coalesce(F.col("disconnected_at"), F.lit(as_of).cast("timestamp"))
     base = sessions.select("session_id", session_key(F.col("symbol")).alias("stream_key"), "connected_at", end.alias("_end"))
     probes = base.select(
@@ -95,22 +100,20 @@ def session_deliveries(sessions: DataFrame, log: DataFrame, as_of: str, ttl_s: f
         F.lit(1).alias("_kind"),
         F.lit(None).cast("long").alias("seq"),
         F.lit(0).alias("_one"),
-        F.lit(False).alias("_starts"),
+        F.lit(None).cast("long").alias("_start_pos"),
+        F.lit(None).cast("long").alias("_entry_ms"),
         "session_id",
         F.col("p._probe").alias("_probe"),
     )
-    sweep = entry_rows.unionByName(probes)
-    block = F.floor(F.col("ms") / BLOCK_MS)
-    order = ["ms", "_kind", "seq"]
-    sweep = running_total(sweep, ["stream_key"], order, block, "_one", "sum", name="_count")
-    sweep = sweep.withColumns(
-        {
-            "_start_pos": F.when(F.col("_starts"), F.col("_count")),
-            "_entry_ms": F.when(F.col("_kind") == 0, F.col("ms")),
-        }
+    # One pass gives, at every probe: entries so far, the last arrival so far, and where
+    # the run holding that last arrival started.
+    sweep = running_totals(
+        entry_rows.unionByName(probes),
+        ["stream_key"],
+        ["ms", "_kind", "seq"],
+        block,
+        [("_one", "sum", "_count"), ("_entry_ms", "max", "_last_ms"), ("_start_pos", "max", "_run_start")],
     )
-    sweep = running_total(sweep, ["stream_key"], order, block, "_start_pos", "max", name="_run_start")
-    sweep = running_total(sweep, ["stream_key"], order, block, "_entry_ms", "max", name="_last_ms")
     at = sweep.where(F.col("_kind") == 1).groupBy("session_id").pivot("_probe", ["connect", "end"]).agg(
         F.first(F.struct("ms", "_count", "_run_start", "_last_ms")).alias("s")
     )

@@ -145,7 +145,18 @@ def running_total(
     name: str | None = None,
 ) -> DataFrame:
     """Add ``name``: the sum (or max) of ``value`` over the key's rows up to and
-    including each row in ``order``.
+    including each row in ``order``. See ``running_totals``."""
+    return running_totals(df, keys, order, block, [(value, how, name or f"{how}_{value}")])
+
+
+def running_totals(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+    totals: Sequence[tuple[str, str, str]],
+) -> DataFrame:
+    """Add several running totals in one pass; ``totals`` holds (value, "sum"|"max", name).
 
     Within a block a window runs over the block's rows only; earlier blocks contribute
     one carried total each, from a per-block table. ``block`` must be non-decreasing in
@@ -153,16 +164,25 @@ def running_total(
     them, so make ``order`` total where ties matter.
     """
     keys = list(keys)
-    name = name or f"{how}_{value}"
-    agg = {"sum": F.sum, "max": F.max}[how]
+    aggs = {"sum": F.sum, "max": F.max}
     staged = df.withColumn(BLOCK, block)
-    per_block = staged.groupBy(*keys, BLOCK).agg(agg(value).alias("_b"))
+    per_block = staged.groupBy(*keys, BLOCK).agg(
+        *[aggs[how](value).alias(f"_b_{name}") for value, how, name in totals]
+    )
     earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_block.select(*keys, BLOCK, agg("_b").over(earlier).alias("_carry"))
+    carried = per_block.select(
+        *keys, BLOCK, *[aggs[how](f"_b_{name}").over(earlier).alias(f"_c_{name}") for _, how, name in totals]
+    )
     local = Window.partitionBy(*keys, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = staged.withColumn("_local", agg(value).over(local)).join(carried, [*keys, BLOCK])
-    if how == "sum":
-        total = F.coalesce(F.col("_carry"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0))
-    else:
-        total = F.greatest(F.col("_carry"), F.col("_local"))
-    return summed.withColumn(name, total).drop(BLOCK, "_carry", "_local")
+    summed = staged.withColumns(
+        {f"_l_{name}": aggs[how](value).over(local) for value, how, name in totals}
+    ).join(carried, [*keys, BLOCK])
+    out = {}
+    for _, how, name in totals:
+        carry, here = F.col(f"_c_{name}"), F.col(f"_l_{name}")
+        if how == "sum":
+            out[name] = F.coalesce(carry, F.lit(0)) + F.coalesce(here, F.lit(0))
+        else:
+            out[name] = F.greatest(carry, here)
+    drop = [BLOCK, *[f"_c_{n}" for _, _, n in totals], *[f"_l_{n}" for _, _, n in totals]]
+    return summed.withColumns(out).drop(*drop)
