@@ -457,12 +457,8 @@ def dual_consumer_ingest(spark: SparkSession, base: str, out: str | None = None)
     dest = _out(spark, out, "dual")
     archive_sinks = _consumer_sinks(f"{dest}/archive")
     live_sinks = _consumer_sinks(f"{dest}/live")
-    queries = [
-        consumers.start_archive_consumer(spark, landed_topic(base), archive_sinks, f"{dest}/archive/_checkpoint", trigger=None),
-        consumers.start_live_consumer(
-            spark, landed_topic(base), live_sinks, f"{dest}/live/_checkpoint", trigger=None, starting="earliest"
-        ),
-    ]
+    # The landed topic has no "latest" position, so both consumers read it from its start.
+    queries = consumers.start_pipeline(spark, landed_topic(base), archive_sinks, live_sinks, f"{dest}/_checkpoints", trigger=None)
     for query in queries:
         query.awaitTermination()
     rows = []
