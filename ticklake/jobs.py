@@ -72,34 +72,41 @@ def _validate(spark: SparkSession, base: str, live: bool, out: str | None) -> Da
 
 
 def decode_ticks(spark: SparkSession, base: str) -> DataFrame:
+    """The four tick fields of every record (nulls for anything unreadable); nothing dropped."""
     configure(spark)
     return records.decode(_topic(spark, base))
 
 
 def drop_empty_payloads(spark: SparkSession, base: str) -> DataFrame:
+    """Records whose payload is present and non-empty, payload bytes unchanged."""
     return records.drop_empty(_topic(spark, base))
 
 
 def drop_malformed_payloads(spark: SparkSession, base: str) -> DataFrame:
+    """Records whose payload is UTF-8 starting with a strict JSON value, as the archive consumer keeps them."""
     return records.drop_malformed(_topic(spark, base))
 
 
 def quarantine_reason_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected records per ingest path and reason: the consumers' error figures."""
     configure(spark)
     return records.reason_counts(_topic(spark, base))
 
 
 def project_live(spark: SparkSession, base: str) -> DataFrame:
+    """Live-accepted ticks with their time as whole-second UTC text, as the live log stores it."""
     configure(spark)
     return records.project_live(records.accepted(_topic(spark, base), live=True))
 
 
 def project_archive(spark: SparkSession, base: str) -> DataFrame:
+    """Archive-accepted ticks with a zoneless timestamp rounded to the microsecond."""
     configure(spark)
     return records.project_archive(records.accepted(_topic(spark, base), live=False))
 
 
 def assign_archive_ids(spark: SparkSession, base: str) -> DataFrame:
+    """A stable, unique 64-bit archive id for every archive-accepted record."""
     configure(spark)
     ticks = records.accepted(_topic(spark, base), live=False)
     return records.assign_archive_ids(ticks).select("partition", "offset", "id")
@@ -109,10 +116,12 @@ def enrich_log_entry(spark: SparkSession, base: str) -> DataFrame:
     """Store key and processing time per live tick; the broker time stands in for the clock."""
     configure(spark)
     ticks = records.accepted(_topic(spark, base), live=True, keep=("timestamp",))
-    return records.enrich_log_entry(ticks, F.col("timestamp")).select("partition", "offset", "stream_key", "processed_at")
+    entries = records.enrich_log_entry(ticks, F.col("timestamp"))
+    return entries.select("partition", "offset", "stream_key", "processed_at")
 
 
 def assign_entry_ids(spark: SparkSession, base: str) -> DataFrame:
+    """A store-style ``<ms>-<n>`` entry id per live tick, with the broker time as processing time."""
     configure(spark)
     ticks = records.accepted(_topic(spark, base), live=True, keep=("timestamp",))
     entries = records.assign_entry_ids(records.enrich_log_entry(ticks, F.col("timestamp")))
@@ -120,11 +129,13 @@ def assign_entry_ids(spark: SparkSession, base: str) -> DataFrame:
 
 
 def encode_ticks(spark: SparkSession, base: str) -> DataFrame:
+    """Live-accepted ticks re-encoded as topic messages: JSON string key, JSON object value."""
     configure(spark)
     return records.encode_ticks(records.accepted(_topic(spark, base), live=True))
 
 
 def dedupe_landed_messages(spark: SparkSession, base: str) -> DataFrame:
+    """The topic with every position once (landed copies removed, producer retries kept)."""
     return records.distinct_records(_topic(spark, base))
 
 
@@ -135,6 +146,7 @@ def replay_partition(spark: SparkSession, base: str, partition: int = REPLAY_PAR
 
 
 def latest_quote_from_topic(spark: SparkSession, base: str) -> DataFrame:
+    """Latest price, volume and time per ticker from the topic, by arrival (offset) order."""
     configure(spark)
     # Identical landed copies cannot change a maximum, so no de-duplication is needed.
     wire = _topic(spark, base).select("topic", "partition", "offset", "value")
@@ -143,24 +155,28 @@ def latest_quote_from_topic(spark: SparkSession, base: str) -> DataFrame:
 
 
 def route_partition(spark: SparkSession, base: str) -> DataFrame:
+    """Each ticker seen on the topic with its partition: its position in the symbol list."""
     configure(spark)
     ticks = with_tick_fields(_topic(spark, base).select("value"), live=False).where(F.col("reason").isNull())
     return arc.route_partitions(ticks, tables.symbols(spark, base))
 
 
 def misrouted_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted records sitting on a partition other than their ticker's list position."""
     configure(spark)
     ticks = records.accepted(_topic(spark, base), live=False)
     return arc.misrouted(ticks, tables.symbols(spark, base))
 
 
 def key_ticker_mismatch(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted records whose message key does not name the payload's ticker."""
     configure(spark)
     ticks = records.accepted(_topic(spark, base), live=False, keep=("key",))
     return records.key_mismatch(ticks)
 
 
 def repeated_payloads(spark: SparkSession, base: str) -> DataFrame:
+    """Producer retries: identical key and value at several offsets of one partition."""
     return records.repeated_payloads(_topic(spark, base))
 
 
@@ -175,6 +191,7 @@ def consumer_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 
 
 def count_batches(spark: SparkSession, base: str, size: int = 50) -> DataFrame:
+    """Archive-accepted records of each partition grouped into consecutive insert batches."""
     configure(spark)
     ticks = records.accepted(_topic(spark, base), live=False)
     return arc.count_batches(ticks, size)
@@ -184,11 +201,13 @@ def count_batches(spark: SparkSession, base: str, size: int = 50) -> DataFrame:
 
 
 def consumer_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Per consumer group and partition: committed position, partition end and records not yet read."""
     positions = _topic(spark, base).select("partition", "offset").distinct()
     return offsets.consumer_lag(positions, tables.group_commits(spark, base))
 
 
 def commit_rewinds(spark: SparkSession, base: str) -> DataFrame:
+    """Commits that move a group's position backwards, making the consumer read records again."""
     return offsets.commit_rewinds(tables.group_commits(spark, base))
 
 
@@ -210,6 +229,7 @@ def archive_resume_from_commits(spark: SparkSession, base: str, group: str = ARC
 
 
 def archive_lookup_by_ticker(spark: SparkSession, base: str, ticker: str = SYMBOL) -> DataFrame:
+    """Archive rows of one ticker (exact text match)."""
     return arc.lookup_by_ticker(tables.stock_archive(spark, base), ticker)
 
 
@@ -222,14 +242,17 @@ def archive_lookup_by_id(spark: SparkSession, base: str, ids: DataFrame | list[i
 
 
 def archive_id_violations(spark: SparkSession, base: str) -> DataFrame:
+    """Archive ids held by more than one row (empty when the primary-key rule holds)."""
     return arc.id_violations(tables.stock_archive(spark, base))
 
 
 def archive_ticker_violations(spark: SparkSession, base: str) -> DataFrame:
+    """Tickers held by several archive rows, against the first schema's unique rule."""
     return arc.ticker_violations(tables.stock_archive(spark, base))
 
 
 def archive_replayed_batches(spark: SparkSession, base: str) -> DataFrame:
+    """Tick contents written to the archive more than once under different ids."""
     return arc.replayed_batches(tables.stock_archive(spark, base))
 
 
@@ -256,57 +279,74 @@ def _log(spark: SparkSession, base: str) -> DataFrame:
 
 
 def type_log_entries(spark: SparkSession, base: str) -> DataFrame:
+    """The exported text log as typed rows: ticker, arrival ms, sequence, numbers and timestamps."""
     configure(spark)
     return logs.type_entries(_log(spark, base))
 
 
 def list_streams(spark: SparkSession, base: str) -> DataFrame:
+    """The ticker logs: store keys starting with ``stock:``."""
     return logs.list_streams(_log(spark, base))
 
 
 def stream_sizes(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct entries per ticker log, without retention."""
     return logs.stream_sizes(_log(spark, base))
 
 
 def latest_quote(spark: SparkSession, base: str) -> DataFrame:
+    """Per ticker log, the last entry to arrive, with typed price and volume."""
     return logs.latest_quote(_log(spark, base))
 
 
 def display_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Every log entry as the viewer's display line."""
     return logs.display_rows(_log(spark, base))
 
 
 def orphan_stream_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Ticker logs whose ticker is not on the symbol list (such as ``stock:None``)."""
     return logs.orphan_stream_keys(_log(spark, base), tables.symbols(spark, base))
 
 
 def history(spark: SparkSession, base: str, symbol: str = SYMBOL, newest_first: bool = False) -> DataFrame:
+    """One symbol's whole log in id order, numbered from 1, as a viewer gets it on connect."""
     return reads.history(_log(spark, base), symbol, newest_first)
 
 
-def read_after(spark: SparkSession, base: str, symbol: str = SYMBOL, cursor: str = CURSOR, count: int = PAGE_SIZE) -> DataFrame:
+def read_after(
+    spark: SparkSession, base: str, symbol: str = SYMBOL, cursor: str = CURSOR, count: int = PAGE_SIZE
+) -> DataFrame:
+    """The next page of one symbol's log strictly after a cursor."""
     return reads.read_after(_log(spark, base), symbol, cursor, count)
 
 
 def cursor_pages(spark: SparkSession, base: str, count: int = PAGE_SIZE) -> DataFrame:
+    """Every ticker log paged as a cursor reader pages it: page and place per entry."""
     return reads.cursor_pages(_log(spark, base), count)
 
 
-def history_then_tail(spark: SparkSession, base: str, symbol: str = SYMBOL, snapshot_id: str = SNAPSHOT_ID) -> DataFrame:
+def history_then_tail(
+    spark: SparkSession, base: str, symbol: str = SYMBOL, snapshot_id: str = SNAPSHOT_ID
+) -> DataFrame:
+    """A viewer's history snapshot of a symbol, then the live entries after it, each once."""
     return reads.history_then_tail(_log(spark, base), symbol, snapshot_id)
 
 
 def history_then_tail_replay(
     spark: SparkSession, base: str, symbol: str = SYMBOL, snapshot_id: str = SNAPSHOT_ID
 ) -> DataFrame:
+    """The original viewer behaviour: the tail restarts from the log's beginning, repeating entries."""
     return reads.history_then_tail(_log(spark, base), symbol, snapshot_id, replay=True)
 
 
 def client_history_frames(spark: SparkSession, base: str, symbol: str = SYMBOL) -> DataFrame:
+    """The JSON history message a viewer of one symbol receives on connect."""
     return reads.client_history_frame(_log(spark, base), symbol)
 
 
 def client_live_frames(spark: SparkSession, base: str, symbol: str = SYMBOL, cursor: str = CURSOR) -> DataFrame:
+    """The JSON live message per entry after a cursor, with the send time."""
     configure(spark)
     return reads.client_live_frames(_log(spark, base), symbol, cursor)
 
@@ -320,23 +360,31 @@ def _entries_as_of(spark: SparkSession, base: str, as_of: str) -> tuple[DataFram
 
 
 def trim_by_length(spark: SparkSession, base: str, max_len: int = TRIM_MAX_LEN, as_of: str = AS_OF) -> DataFrame:
+    """Every ticker log cut to its newest ``max_len`` entries."""
     rows, _ = _entries_as_of(spark, base, as_of)
     return retention.keep_newest(rows, max_len).select("stream_key", "entry_id")
 
 
 def trim_by_age(spark: SparkSession, base: str, max_age_s: float = MAX_AGE_S, as_of: str = AS_OF) -> DataFrame:
+    """Every ticker log without the entries that arrived before ``as_of - max_age``."""
     rows, as_of_ms = _entries_as_of(spark, base, as_of)
     return retention.keep_recent(rows, max_age_s, as_of_ms).select("stream_key", "entry_id")
 
 
 def trim_stream(
-    spark: SparkSession, base: str, max_len: int | None = TRIM_MAX_LEN, max_age_s: float | None = MAX_AGE_S, as_of: str = AS_OF
+    spark: SparkSession,
+    base: str,
+    max_len: int | None = TRIM_MAX_LEN,
+    max_age_s: float | None = MAX_AGE_S,
+    as_of: str = AS_OF,
 ) -> DataFrame:
+    """Both retention bounds: newest ``max_len`` entries, then the age cutoff."""
     rows, as_of_ms = _entries_as_of(spark, base, as_of)
     return retention.trim(rows, max_len, max_age_s, as_of_ms).select("stream_key", "entry_id")
 
 
 def expire_idle_streams(spark: SparkSession, base: str, ttl_s: float = TTL_S, as_of: str = AS_OF) -> DataFrame:
+    """The per-key expiry: a log idle longer than the TTL loses everything before the gap."""
     rows, as_of_ms = _entries_as_of(spark, base, as_of)
     return retention.expire_idle(rows, ttl_s, as_of_ms).select("stream_key", "entry_id")
 
@@ -359,6 +407,7 @@ def store_state_as_of(
 
 
 def approx_trim_by_length(spark: SparkSession, base: str, max_len: int = TRIM_MAX_LEN, as_of: str = AS_OF) -> DataFrame:
+    """Log sizes after the store's near-exact length trim, which frees whole nodes of old entries."""
     rows, _ = _entries_as_of(spark, base, as_of)
     return retention.approx_trim_sizes(rows, max_len)
 
@@ -371,6 +420,7 @@ def retention_cleanup(
     as_of: str = AS_OF,
     out: str | None = None,
 ) -> DataFrame:
+    """Trim every ticker log, write the trimmed snapshot and report each log's remaining size."""
     as_of_ms = retention.epoch_ms(as_of)
     return retention.cleanup(_log(spark, base), _out(spark, out, "retention"), as_of_ms, max_len, max_age_s)
 
@@ -379,20 +429,24 @@ def retention_cleanup(
 
 
 def active_sessions_by_symbol(spark: SparkSession, base: str, as_of: str = ACTIVE_AS_OF) -> DataFrame:
+    """Viewer sessions open at ``as_of`` per requested (percent-decoded) symbol."""
     configure(spark)
     return sessions.active_sessions(tables.ws_sessions(spark, base), as_of)
 
 
 def empty_history_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Sessions whose symbol has no log: they receive an empty history and no data."""
     return sessions.empty_history_sessions(tables.ws_sessions(spark, base), _log(spark, base))
 
 
 def session_deliveries(spark: SparkSession, base: str, as_of: str = AS_OF, ttl_s: float = TTL_S) -> DataFrame:
+    """Per session: history entries received on connect and live entries while connected."""
     configure(spark)
     return sessions.session_deliveries(tables.ws_sessions(spark, base), _log(spark, base), as_of, ttl_s)
 
 
 def live_frame_fanout(spark: SparkSession, base: str) -> DataFrame:
+    """Live frames the server sends per hour: each entry times the sessions watching its symbol."""
     configure(spark)
     return sessions.live_frame_fanout(tables.ws_sessions(spark, base), _log(spark, base))
 
@@ -404,9 +458,14 @@ def live_frame_fanout(spark: SparkSession, base: str) -> DataFrame:
 # same ``start_*`` functions run with a processing-time trigger and never stop.
 
 
-def landed_topic(base: str) -> TopicSource:
-    """The topic's landed copy under ``base`` as a stream source."""
-    return TopicSource(path=f"{base}/topic_messages.parquet*", options={"basePath": base})
+def landed_topic(base: str, spark: SparkSession | None = None) -> TopicSource:
+    """The topic's landed copy under ``base`` as a stream source.
+
+    The landing is a single file, read by one task; with a session given, its rows are
+    spread over all cores before the payloads are parsed.
+    """
+    cores = spark.sparkContext.defaultParallelism if spark is not None else None
+    return TopicSource(path=f"{base}/topic_messages.parquet*", options={"basePath": base}, min_partitions=cores)
 
 
 def _consumer_sinks(dest: str) -> consumers.Sinks:
@@ -416,7 +475,7 @@ def _consumer_sinks(dest: str) -> consumers.Sinks:
 def _run_live(spark: SparkSession, base: str, dest: str):
     sinks = _consumer_sinks(dest)
     query = consumers.start_live_consumer(
-        spark, landed_topic(base), sinks, f"{dest}/_checkpoint", trigger=None, starting="earliest"
+        spark, landed_topic(base, spark), sinks, f"{dest}/_checkpoint", trigger=None, starting="earliest"
     )
     query.awaitTermination()
     return sinks
@@ -424,7 +483,8 @@ def _run_live(spark: SparkSession, base: str, dest: str):
 
 def _run_archive(spark: SparkSession, base: str, dest: str):
     sinks = _consumer_sinks(dest)
-    query = consumers.start_archive_consumer(spark, landed_topic(base), sinks, f"{dest}/_checkpoint", trigger=None)
+    src = landed_topic(base, spark)
+    query = consumers.start_archive_consumer(spark, src, sinks, f"{dest}/_checkpoint", trigger=None)
     query.awaitTermination()
     return sinks
 
@@ -458,7 +518,8 @@ def dual_consumer_ingest(spark: SparkSession, base: str, out: str | None = None)
     archive_sinks = _consumer_sinks(f"{dest}/archive")
     live_sinks = _consumer_sinks(f"{dest}/live")
     # The landed topic has no "latest" position, so both consumers read it from its start.
-    queries = consumers.start_pipeline(spark, landed_topic(base), archive_sinks, live_sinks, f"{dest}/_checkpoints", trigger=None)
+    src = landed_topic(base, spark)
+    queries = consumers.start_pipeline(spark, src, archive_sinks, live_sinks, f"{dest}/_checkpoints", trigger=None)
     for query in queries:
         query.awaitTermination()
     rows = []
@@ -486,7 +547,7 @@ def live_source_batches(spark: SparkSession, base: str, out: str | None = None)
     and offsets skipped."""
     configure(spark)
     dest = _out(spark, out, "source-batches")
-    src = TopicSource(path=landed_topic(base).path, options={**landed_topic(base).options, "latestFirst": "false"})
+    src = landed_topic(base)
     query = views.start_source_batches(spark, src, f"{dest}/batches", f"{dest}/_checkpoint", trigger=None)
     query.awaitTermination()
     return spark.read.parquet(f"{dest}/batches")
@@ -499,19 +560,26 @@ def tail_symbol_stream(
     configure(spark)
     dest = _out(spark, out, "tail")
     query = views.start_tail(
-        spark, f"{base}/log_entries.parquet*", symbol, f"{dest}/entries", f"{dest}/_checkpoint", cursor, base_path=base, trigger=None
+        spark,
+        f"{base}/log_entries.parquet*",
+        symbol,
+        f"{dest}/entries",
+        f"{dest}/_checkpoint",
+        cursor,
+        base_path=base,
+        trigger=None,
     )
     query.awaitTermination()
-    return _read_or_empty(spark, f"{dest}/entries", "entry_id string, price string, volume string, created_at string, processed_at string").select(
-        "entry_id", *logs.TEXT_FIELDS
-    )
+    schema = "entry_id string, price string, volume string, created_at string, processed_at string"
+    return _read_or_empty(spark, f"{dest}/entries", schema).select("entry_id", *logs.TEXT_FIELDS)
 
 
 def latest_quote_stream(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Latest quote per ticker kept by a streaming aggregation over the topic."""
     configure(spark)
     dest = _out(spark, out, "latest-quotes")
-    query = views.start_latest_quotes(spark, landed_topic(base), f"{dest}/updates", f"{dest}/_checkpoint", trigger=None)
+    src = landed_topic(base, spark)
+    query = views.start_latest_quotes(spark, src, f"{dest}/updates", f"{dest}/_checkpoint", trigger=None)
     query.awaitTermination()
     return views.current_rows(spark, f"{dest}/updates", "ticker")
 

@@ -32,8 +32,13 @@ def widen(df: DataFrame) -> DataFrame:
     check is on the planned scan, so an input of many files is left as it is and pays no
     extra shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as planned.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def topic_messages(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
