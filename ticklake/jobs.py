@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ticklake.functions.payload import TICK_FIELDS, with_tick_fields
 from ticklake.operators import archive as arc
 from ticklake.operators import logs, offsets, reads, records, retention, sessions
-from ticklake.session import configure, scratch_path
+from ticklake.session import configure, materialize, scratch_path
 from ticklake.sources import tables
 from ticklake.sources.topic import TopicSource, write_messages
 from ticklake.streaming import consumers, store_sync, views
@@ -193,7 +193,8 @@ def consumer_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 def count_batches(spark: SparkSession, base: str, size: int = 50) -> DataFrame:
     """Archive-accepted records of each partition grouped into consecutive insert batches."""
     configure(spark)
-    ticks = records.accepted(_topic(spark, base), live=False)
+    # The accepted positions feed a plan that reads them twice; compute them once.
+    ticks = materialize(records.accepted(_topic(spark, base), live=False).select("partition", "offset"))
     return arc.count_batches(ticks, size)
 
 
@@ -202,7 +203,7 @@ def count_batches(spark: SparkSession, base: str, size: int = 50) -> DataFrame:
 
 def consumer_lag(spark: SparkSession, base: str) -> DataFrame:
     """Per consumer group and partition: committed position, partition end and records not yet read."""
-    positions = _topic(spark, base).select("partition", "offset").distinct()
+    positions = materialize(_topic(spark, base).select("partition", "offset").distinct())
     return offsets.consumer_lag(positions, tables.group_commits(spark, base))
 
 
@@ -311,7 +312,7 @@ def orphan_stream_keys(spark: SparkSession, base: str) -> DataFrame:
 
 def history(spark: SparkSession, base: str, symbol: str = SYMBOL, newest_first: bool = False) -> DataFrame:
     """One symbol's whole log in id order, numbered from 1, as a viewer gets it on connect."""
-    return reads.history(_log(spark, base), symbol, newest_first)
+    return reads.history(_log(spark, base), symbol, newest_first, materialize=materialize)
 
 
 def read_after(
@@ -323,7 +324,7 @@ def read_after(
 
 def cursor_pages(spark: SparkSession, base: str, count: int = PAGE_SIZE) -> DataFrame:
     """Every ticker log paged as a cursor reader pages it: page and place per entry."""
-    return reads.cursor_pages(_log(spark, base), count)
+    return reads.cursor_pages(_log(spark, base), count, materialize=materialize)
 
 
 def history_then_tail(
@@ -354,9 +355,11 @@ def client_live_frames(spark: SparkSession, base: str, symbol: str = SYMBOL, cur
 # --- retention --------------------------------------------------------------------------
 
 
-def _entries_as_of(spark: SparkSession, base: str, as_of: str) -> tuple[DataFrame, int]:
+def _entries_as_of(spark: SparkSession, base: str, as_of: str, reused: bool = True) -> tuple[DataFrame, int]:
+    """Distinct entries arrived by ``as_of``; computed once when the plan reads them twice."""
     as_of_ms = retention.epoch_ms(as_of)
-    return retention.log_as_of(_log(spark, base), as_of_ms), as_of_ms
+    rows = retention.log_as_of(_log(spark, base), as_of_ms)
+    return (materialize(rows) if reused else rows), as_of_ms
 
 
 def trim_by_length(spark: SparkSession, base: str, max_len: int = TRIM_MAX_LEN, as_of: str = AS_OF) -> DataFrame:
@@ -367,7 +370,7 @@ def trim_by_length(spark: SparkSession, base: str, max_len: int = TRIM_MAX_LEN,
 
 def trim_by_age(spark: SparkSession, base: str, max_age_s: float = MAX_AGE_S, as_of: str = AS_OF) -> DataFrame:
     """Every ticker log without the entries that arrived before ``as_of - max_age``."""
-    rows, as_of_ms = _entries_as_of(spark, base, as_of)
+    rows, as_of_ms = _entries_as_of(spark, base, as_of, reused=False)
     return retention.keep_recent(rows, max_age_s, as_of_ms).select("stream_key", "entry_id")
 
 
@@ -408,7 +411,7 @@ def store_state_as_of(
 
 def approx_trim_by_length(spark: SparkSession, base: str, max_len: int = TRIM_MAX_LEN, as_of: str = AS_OF) -> DataFrame:
     """Log sizes after the store's near-exact length trim, which frees whole nodes of old entries."""
-    rows, _ = _entries_as_of(spark, base, as_of)
+    rows, _ = _entries_as_of(spark, base, as_of, reused=False)
     return retention.approx_trim_sizes(rows, max_len)
 
 
@@ -422,7 +425,8 @@ def retention_cleanup(
 ) -> DataFrame:
     """Trim every ticker log, write the trimmed snapshot and report each log's remaining size."""
     as_of_ms = retention.epoch_ms(as_of)
-    return retention.cleanup(_log(spark, base), _out(spark, out, "retention"), as_of_ms, max_len, max_age_s)
+    dest = _out(spark, out, "retention")
+    return retention.cleanup(_log(spark, base), dest, as_of_ms, max_len, max_age_s, materialize=materialize)
 
 
 # --- viewer sessions --------------------------------------------------------------------
@@ -442,13 +446,15 @@ def empty_history_sessions(spark: SparkSession, base: str) -> DataFrame:
 def session_deliveries(spark: SparkSession, base: str, as_of: str = AS_OF, ttl_s: float = TTL_S) -> DataFrame:
     """Per session: history entries received on connect and live entries while connected."""
     configure(spark)
-    return sessions.session_deliveries(tables.ws_sessions(spark, base), _log(spark, base), as_of, ttl_s)
+    return sessions.session_deliveries(
+        tables.ws_sessions(spark, base), _log(spark, base), as_of, ttl_s, materialize=materialize
+    )
 
 
 def live_frame_fanout(spark: SparkSession, base: str) -> DataFrame:
     """Live frames the server sends per hour: each entry times the sessions watching its symbol."""
     configure(spark)
-    return sessions.live_frame_fanout(tables.ws_sessions(spark, base), _log(spark, base))
+    return sessions.live_frame_fanout(tables.ws_sessions(spark, base), _log(spark, base), materialize=materialize)
 
 
 # --- streaming consumers and views --------------------------------------------------------

@@ -147,13 +147,18 @@ def cleanup(
     as_of_ms: int,
     max_len: int | None = DEFAULT_MAX_LEN,
     max_age_s: float | None = DEFAULT_MAX_AGE_S,
+    materialize=None,
 ) -> DataFrame:
     """Trim every ticker log, write the trimmed log as a new snapshot under ``dest`` (with
     each log's highest kept id beside it) and return each log's remaining size.
 
-    The snapshot is a new folder; the source log is never rewritten in place.
+    The snapshot is a new folder; the source log is never rewritten in place. The entries
+    are read by the trim and by the size report; ``materialize`` (for example a
+    checkpoint) computes them once.
     """
     rows = log_as_of(log, as_of_ms)
+    if materialize:
+        rows = materialize(rows)
     kept = trim(rows, max_len, max_age_s, as_of_ms)
     kept.select(*ENTRY, *TEXT_FIELDS).write.mode("errorifexists").parquet(f"{dest}/entries")
     written = log.sparkSession.read.parquet(f"{dest}/entries")

@@ -50,12 +50,15 @@ def empty_history_sessions(sessions: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def _arrivals(log: DataFrame) -> DataFrame:
+def arrivals(log: DataFrame) -> DataFrame:
+    """Distinct entries of ticker logs as (stream_key, ms, seq): the input of the sweeps."""
     rows = entries(log).where(F.col("ms").isNotNull() & F.col("seq").isNotNull())
     return rows.select("stream_key", "ms", "seq")
 
 
-def session_deliveries(sessions: DataFrame, log: DataFrame, as_of: str, ttl_s: float = 86_400) -> DataFrame:
+def session_deliveries(
+    sessions: DataFrame, log: DataFrame, as_of: str, ttl_s: float = 86_400, materialize=None
+) -> DataFrame:
     """Per session, history entries received on connect and live entries while connected.
 
     History is the key's entries arriving at or before connect, after the last gap longer
@@ -64,11 +67,13 @@ def session_deliveries(sessions: DataFrame, log: DataFrame, as_of: str, ttl_s: f
     disconnect (``as_of`` while open).
     """
     ttl_ms = int(round(ttl_s * 1000))
-    arrivals = _arrivals(log)
+    entries_in = arrivals(log)
+    if materialize:
+        entries_in = materialize(entries_in)
     block = F.floor(F.col("ms") / BLOCK_MS)
     # Each entry's position in its log, and whether it starts a run (first entry, or the
     # first after a gap longer than the TTL, when the store had expired the key).
-    gaps = previous_row(arrivals, ["stream_key"], ["ms", "seq"], block, ["ms"])
+    gaps = previous_row(entries_in, ["stream_key"], ["ms", "seq"], block, ["ms"])
     ranked = positions(gaps, ["stream_key"], ["ms", "seq"], block, name="_pos")
     entry_rows = ranked.select(
         "stream_key",
@@ -127,7 +132,7 @@ def session_deliveries(sessions: DataFrame, log: DataFrame, as_of: str, ttl_s: f
     )
 
 
-def live_frame_fanout(sessions: DataFrame, log: DataFrame) -> DataFrame:
+def live_frame_fanout(sessions: DataFrame, log: DataFrame, materialize=None) -> DataFrame:
     """Live frames sent per UTC hour: each entry once per session watching its key, for
     sessions connected before the entry arrived and not disconnected before it.
 
@@ -135,7 +140,10 @@ def live_frame_fanout(sessions: DataFrame, log: DataFrame) -> DataFrame:
     disconnect (never before its connect); an entry sees the count of events strictly
     before its arrival. A running sum over that sweep replaces the (entry, session) pairs.
     """
-    arrivals = _arrivals(log).select(
+    entries_in = arrivals(log)
+    if materialize:
+        entries_in = materialize(entries_in)
+    entry_rows = entries_in.select(
         "stream_key", "ms", F.lit(0).alias("_kind"), "seq", F.lit(0).alias("_delta"), F.lit(True).alias("_entry")
     )
     base = sessions.select(
@@ -161,7 +169,7 @@ def live_frame_fanout(sessions: DataFrame, log: DataFrame) -> DataFrame:
     ).where(F.col("ms").isNotNull())
     # An entry counts only events strictly before its arrival, so at an equal millisecond
     # entries sort first: ``_tie`` is 0 for entries and 1 for session events.
-    sweep = arrivals.unionByName(events).withColumn("_tie", -F.col("_kind"))
+    sweep = entry_rows.unionByName(events).withColumn("_tie", -F.col("_kind"))
     sweep = running_total(
         sweep, ["stream_key"], ["ms", "_tie", "seq"], F.floor(F.col("ms") / BLOCK_MS), "_delta", "sum", name="_watchers"
     )

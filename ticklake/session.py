@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Times in the feed carry no zone; every rendering and parse in this library is UTC.
 SESSION_SETTINGS = {
@@ -58,3 +58,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name under the checkpoint root, for one job run."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Block-wise plans read their input more than once (a per-block summary and the rows
+    themselves); column pruning gives each read a different plan, so Spark would compute
+    an expensive input (payload parsing, a de-duplicating shuffle) once per read. The
+    checkpoint lands in the shared checkpoint folder, so losing an executor afterwards
+    does not recompute the input either.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
