@@ -41,17 +41,16 @@ def local_session(app_name: str = "ticklake", cores: str = "*", shuffle_partitio
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    A cluster names it in ``spark.checkpoint.dir``. When that is unset (single-machine runs
-    and tests) the folder given to ``SparkContext.setCheckpointDir`` is used, and failing
-    that a fresh local folder is created and registered there for later calls.
+    A cluster names it in ``spark.checkpoint.dir``; it is also registered with the
+    SparkContext so ``DataFrame.checkpoint`` writes there. When the setting is unset
+    (single-machine runs and tests) the context's own checkpoint folder is used, and
+    failing that a fresh local folder is created and registered.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="ticklake-ckpt-")
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
-    return root
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ticklake-ckpt-"))
+    return configured or sc.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
