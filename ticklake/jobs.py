@@ -8,6 +8,8 @@ under a fresh folder in the session's checkpoint directory, and return what they
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -218,12 +220,26 @@ def archive_rows(ticks: DataFrame) -> DataFrame:
     return rows.select("id", "partition", "offset", *TICK_FIELDS)
 
 
-def archive_resume_from_commits(spark: SparkSession, base: str, group: str = ARCHIVE_GROUP) -> DataFrame:
-    """What the archive consumer writes when it restarts from ``group``'s commits."""
+def archive_resume_from_commits(
+    spark: SparkSession, base: str, group: str = ARCHIVE_GROUP, out: str | None = None
+) -> DataFrame:
+    """Restart the archive consumer from ``group``'s committed positions: archive every
+    accepted record not yet read, quarantine the rejected ones, then record the group's
+    new position per partition. Returns the archive rows written."""
     configure(spark)
+    dest = _out(spark, out, "archive-resume")
     resume = offsets.resume_points(tables.group_commits(spark, base), group)
     wire = offsets.records_from(_topic(spark, base), resume)
-    return archive_rows(records.accepted(wire, live=False))
+    classified = records.classified(wire, live=False, keep=("value",))
+    classified.write.mode("errorifexists").parquet(f"{dest}/records")
+    read = spark.read.parquet(f"{dest}/records")
+    rows = archive_rows(read.where(F.col("reason").isNull()).drop("reason", "value"))
+    rows.write.mode("errorifexists").parquet(f"{dest}/archive")
+    read.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason", "value").write.mode(
+        "errorifexists"
+    ).parquet(f"{dest}/quarantine")
+    consumers.next_positions(read, group).write.mode("errorifexists").parquet(f"{dest}/commits")
+    return spark.read.parquet(f"{dest}/archive")
 
 
 # --- archive table ----------------------------------------------------------------------
@@ -488,7 +504,7 @@ def _run_live(spark: SparkSession, base: str, dest: str):
 
 
 def _run_archive(spark: SparkSession, base: str, dest: str):
-    sinks = _consumer_sinks(dest)
+    sinks = dataclasses.replace(_consumer_sinks(dest), commits=f"{dest}/commits", group_id=ARCHIVE_GROUP)
     src = landed_topic(base, spark)
     query = consumers.start_archive_consumer(spark, src, sinks, f"{dest}/_checkpoint", trigger=None)
     query.awaitTermination()

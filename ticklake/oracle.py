@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, as independent statements of what they return.
+"""Oracle SQL for the jobs: independent statements of what they return.
 
 Each ``ticklake/operators/sql/<job>.sql`` file states one job's result in plain SQL over
 the feed's tables (registered as views under their names), with the job's default
