@@ -189,12 +189,20 @@ def encode_ticks(ticks: DataFrame) -> DataFrame:
 
 def latest_by_arrival(ticks: DataFrame) -> DataFrame:
     """Per ticker, the record with the greatest offset (ties across partitions: the higher
-    partition), however old its tick time. A partial aggregate, so a hot ticker is reduced
-    on the map side before the shuffle."""
+    partition), however old its tick time.
+
+    The order is one packed number per record (``offset * 4096 + partition``, unique per
+    record), and each field takes its own ``max_by`` over it: fixed-width buffers let
+    Spark hash-aggregate partially on the map side, so a hot ticker is reduced to one row
+    per task before the shuffle without sorting the input.
+    """
+    order = archive_id(F.col("partition"), F.col("offset"))
     latest = ticks.groupBy("ticker").agg(
-        F.max_by(F.struct("price", "volume", "created_at"), F.struct("offset", "partition")).alias("q")
+        F.max_by("price", order).alias("price"),
+        F.max_by("volume", order).alias("volume"),
+        F.max_by("created_at", order).alias("created_at"),
     )
-    return latest.select("ticker", "q.price", "q.volume", epoch_to_live_text(F.col("q.created_at")).alias("created_at"))
+    return latest.select("ticker", "price", "volume", epoch_to_live_text(F.col("created_at")).alias("created_at"))
 
 
 # A JSON string or number with optional surrounding JSON white space, and nothing else.
