@@ -107,3 +107,43 @@ def test_idle_expiry_matches_a_scan(spark, rows, ttl_s):
 
 def test_wire_schema_is_stable():
     assert [f.name for f in WIRE] == ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
+
+
+# Payloads made up for the test: random values of every JSON type in the tick fields.
+json_scalars = st.one_of(
+    st.none(),
+    st.booleans(),
+    st.integers(min_value=-(2**63), max_value=2**63),
+    st.floats(allow_nan=False, allow_infinity=False, width=64),
+    st.text(max_size=5),
+)
+json_values = st.one_of(json_scalars, st.lists(json_scalars, max_size=2), st.dictionaries(st.text(max_size=3), json_scalars, max_size=2))
+
+
+@st.composite
+def payloads(draw):
+    import json as _json
+
+    doc = {}
+    for name in ("ticker", "price", "volume", "created_at"):
+        if draw(st.booleans()) or draw(st.booleans()):
+            doc[name] = draw(json_values)
+    if draw(st.booleans()):
+        doc[draw(st.text(max_size=4))] = draw(json_values)
+    text = _json.dumps(doc)
+    if draw(st.booleans()):
+        text = draw(st.sampled_from([" ", "\n", "\t "])) + text
+    if draw(st.booleans()):
+        text = text + draw(st.sampled_from([" junk", "}", " {}", "\n[1]"]))
+    return text.encode("utf-8")
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(payloads(), min_size=1, max_size=25))
+def test_random_payloads_follow_the_rules(spark, values):
+    rows = [(None, v, "t", 0, i, None, 0) for i, v in enumerate(values)]
+    wire = spark.createDataFrame(rows, WIRE)
+    for live in (False, True):
+        got = {r.offset: tuple(r)[2:] for r in records.validate(wire, live).collect()}
+        for i, v in enumerate(values):
+            assert got[i] == rules.classify(v, live), v
