@@ -3,9 +3,9 @@
 All bounds use arrival time, the ``ms`` part of the entry id, never the tick time.
 Entries arriving after ``as_of`` are not there yet and are ignored.
 
-The length trim never ranks a whole log. Entries are counted per (log, hour of arrival);
-a running count from the newest block says which blocks are wholly kept, wholly dropped,
-or hold the boundary, and only boundary blocks (at most one per log) are ranked row by
+The length trim never ranks a whole log. Entries are counted per (log, minute of
+arrival); a running count from the newest block says which blocks are wholly kept,
+wholly dropped, or hold the cut, and only the block holding the cut is ranked row by
 row. Idle expiry finds each log's last long gap with the block-wise ``previous_row``.
 """
 
@@ -52,9 +52,20 @@ def _block() -> Column:
     return F.floor(F.col("ms") / BLOCK_MS)
 
 
-def keep_newest(rows: DataFrame, max_len: int) -> DataFrame:
-    """The ``max_len`` entries with the greatest ids in each log."""
-    staged = rows.withColumn("_block", _block())
+# Width of the arrival-time blocks the length trim counts by: one minute. The cut falls
+# inside one block per log, and only that block's entries are ranked.
+LENGTH_TRIM_BLOCK_MS = 60_000
+
+
+def keep_newest(rows: DataFrame, max_len: int, width_ms: int = LENGTH_TRIM_BLOCK_MS) -> DataFrame:
+    """The ``max_len`` entries with the greatest ids in each log.
+
+    No log is ranked as a whole: entries are counted per (log, minute of arrival), a
+    running count from the newest block says which blocks are wholly kept, wholly dropped
+    or hold the cut, and only the block holding the cut (at most one per log) is ranked.
+    The block table has one row per log and minute, far fewer than entries.
+    """
+    staged = rows.withColumn("_block", F.floor(F.col("ms") / width_ms))
     counts = staged.groupBy("stream_key", "_block").agg(F.count(F.lit(1)).alias("_n"))
     newer = Window.partitionBy("stream_key").orderBy(F.col("_block").desc()).rowsBetween(
         Window.unboundedPreceding, -1
