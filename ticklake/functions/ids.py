@@ -38,9 +38,10 @@ def entry_id(processed_at: Column, partition: Column, offset: Column) -> Column:
 def split_entry_id(col: Column) -> tuple[Column, Column]:
     """(ms, seq) of a ``<ms>-<seq>`` id as numbers; both null unless the id is well formed."""
     ok = col.rlike(r"^[0-9]+-[0-9]+$")
-    ms = F.when(ok, F.try_to_number(F.split_part(col, F.lit("-"), F.lit(1)), F.lit("9" * 19)))
-    seq = F.when(ok, F.try_to_number(F.split_part(col, F.lit("-"), F.lit(2)), F.lit("9" * 19)))
-    return ms.cast("long"), seq.cast("long")
+    ms = F.when(ok, F.split_part(col, F.lit("-"), F.lit(1)).try_cast("long"))
+    seq = F.when(ok, F.split_part(col, F.lit("-"), F.lit(2)).try_cast("long"))
+    both = ms.isNotNull() & seq.isNotNull()
+    return F.when(both, ms), F.when(both, seq)
 
 
 def parse_cursor(cursor: str) -> tuple[int, int]:
@@ -56,7 +57,3 @@ def after_cursor(ms: Column, seq: Column, cursor: str) -> Column:
     """Entries strictly after the cursor in (ms, seq) order."""
     c_ms, c_seq = parse_cursor(cursor)
     return (ms > F.lit(c_ms)) | ((ms == F.lit(c_ms)) & (seq > F.lit(c_seq)))
-
-
-def at_or_before(ms: Column, seq: Column, cursor: str) -> Column:
-    return ~after_cursor(ms, seq, cursor)

@@ -38,6 +38,17 @@ _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _FLOAT_TYPES = ("FLOAT", "DOUBLE")
 
 
+# A complete number, true, false or null at the start of a text; what follows is ignored.
+_LEADING_SCALAR = r"^[ \t\n\r]*(?:-?(?:0|[1-9][0-9]*+)|true|false|null)"
+# The last top-level-looking number named ticker, as written.
+_TICKER_NUMBER = r'(?s)^.*"ticker"[ \t\n\r]*:[ \t\n\r]*(-?[0-9][0-9.eE+-]*)'
+
+
+def starts_with_json(text: Column) -> Column:
+    """Whether ``text`` starts with one complete strict JSON value."""
+    return F.try_parse_json(text).isNotNull() | text.rlike(_LEADING_SCALAR)
+
+
 def _is_number(kind: Column) -> Column:
     return kind.isin(*_INTEGER_TYPES, *_FLOAT_TYPES) | kind.startswith("DECIMAL")
 
@@ -87,7 +98,11 @@ def with_tick_fields(df: DataFrame, value: str = "value", live: bool = False) ->
     }
     staged = staged.withColumns(
         {
-            "ticker": F.when(~is_null["ticker"] & ok["ticker"], F.variant_get(doc, "$.ticker", "string")),
+            "ticker": F.when(
+                # A number keeps the digits it was written with, such as 7.50 or 1e5.
+                _is_number(kind["ticker"]),
+                F.regexp_extract(text, _TICKER_NUMBER, 1),
+            ).when(~is_null["ticker"] & ok["ticker"], F.variant_get(doc, "$.ticker", "string")),
             "price": F.when(~is_null["price"] & ok["price"], F.variant_get(doc, "$.price", "double")),
             "volume": F.when(~is_null["volume"] & ok["volume"], volume_int),
             "created_at": F.when(
@@ -102,8 +117,8 @@ def with_tick_fields(df: DataFrame, value: str = "value", live: bool = False) ->
     reason = (
         F.when(F.col("_empty"), "empty")
         .when(~F.col("_utf8"), "bad_utf8")
-        .when(doc.isNull(), "bad_json")
-        .when(~F.col("_is_object"), "not_object")
+        .when(doc.isNull() & ~text.rlike(_LEADING_SCALAR), "bad_json")
+        .when(doc.isNull() | ~F.col("_is_object"), "not_object")
         .when(F.col("_missing"), "missing_field")
         .when(~F.col("_types_ok"), "bad_type")
         .when(bad_time, "bad_time")

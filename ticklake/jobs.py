@@ -9,6 +9,7 @@ under a fresh folder in the session's checkpoint directory, and return what they
 from __future__ import annotations
 
 import dataclasses
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +27,12 @@ from ticklake.functions.timefmt import epoch_to_live_text
 SYMBOL = "NNZT"
 AS_OF = "2026-03-09T00:00:00"
 SNAPSHOT_ID = "1772841600000-0"
-CURSOR = "1772712000000-0"
+# The start of a log.
+CURSOR = "0"
 ARCHIVE_GROUP = "archive_writers"
 ACTIVE_AS_OF = "2026-03-05T12:00:00"
 PAGE_SIZE = 100
-# Length limit used by default here: small enough that the week's logs are actually trimmed.
-TRIM_MAX_LEN = 100
+TRIM_MAX_LEN = 1_000_000
 MAX_AGE_S = 86_400
 TTL_S = 86_400
 REPLAY_PARTITION = 3
@@ -436,11 +437,12 @@ def retention_cleanup(
     base: str,
     max_len: int | None = TRIM_MAX_LEN,
     max_age_s: float | None = MAX_AGE_S,
-    as_of: str = AS_OF,
+    as_of: str | None = None,
     out: str | None = None,
 ) -> DataFrame:
-    """Trim every ticker log, write the trimmed snapshot and report each log's remaining size."""
-    as_of_ms = retention.epoch_ms(as_of)
+    """Trim every ticker log as of a moment (now, if not given), write the trimmed snapshot
+    and report each log's remaining size."""
+    as_of_ms = retention.epoch_ms(as_of) if as_of else retention.now_ms()
     dest = _out(spark, out, "retention")
     return retention.cleanup(_log(spark, base), dest, as_of_ms, max_len, max_age_s, materialize=materialize)
 
@@ -480,14 +482,9 @@ def live_frame_fanout(spark: SparkSession, base: str) -> DataFrame:
 # same ``start_*`` functions run with a processing-time trigger and never stop.
 
 
-def landed_topic(base: str, spark: SparkSession | None = None) -> TopicSource:
-    """The topic's landed copy under ``base`` as a stream source.
-
-    The landing is a single file, read by one task; with a session given, its rows are
-    spread over all cores before the payloads are parsed.
-    """
-    cores = spark.sparkContext.defaultParallelism if spark is not None else None
-    return TopicSource(path=f"{base}/topic_messages.parquet*", options={"basePath": base}, min_partitions=cores)
+def landed_topic(base: str) -> TopicSource:
+    """The topic's landed copy under ``base`` as a stream source."""
+    return TopicSource(path=f"{base}/topic_messages.parquet*", options={"basePath": base})
 
 
 def _consumer_sinks(dest: str) -> consumers.Sinks:
@@ -497,7 +494,7 @@ def _consumer_sinks(dest: str) -> consumers.Sinks:
 def _run_live(spark: SparkSession, base: str, dest: str):
     sinks = _consumer_sinks(dest)
     query = consumers.start_live_consumer(
-        spark, landed_topic(base, spark), sinks, f"{dest}/_checkpoint", trigger=None, starting="earliest"
+        spark, landed_topic(base), sinks, f"{dest}/_checkpoint", trigger=None, starting="earliest"
     )
     query.awaitTermination()
     return sinks
@@ -505,31 +502,24 @@ def _run_live(spark: SparkSession, base: str, dest: str):
 
 def _run_archive(spark: SparkSession, base: str, dest: str):
     sinks = dataclasses.replace(_consumer_sinks(dest), commits=f"{dest}/commits", group_id=ARCHIVE_GROUP)
-    src = landed_topic(base, spark)
+    src = landed_topic(base)
     query = consumers.start_archive_consumer(spark, src, sinks, f"{dest}/_checkpoint", trigger=None)
     query.awaitTermination()
     return sinks
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
 def live_ingest_to_log(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Run the live consumer over the topic from its earliest record; return the log."""
     configure(spark)
     sinks = _run_live(spark, base, _out(spark, out, "live"))
-    return spark.read.parquet(sinks.table).select(*consumers.LOG_COLUMNS)
+    return spark.read.schema(consumers.LOG_SCHEMA).parquet(sinks.table).select(*consumers.LOG_COLUMNS)
 
 
 def archive_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Run the archive consumer over the topic from its earliest record; return the archive."""
     configure(spark)
     sinks = _run_archive(spark, base, _out(spark, out, "archive"))
-    return spark.read.parquet(sinks.table).select(*consumers.ARCHIVE_COLUMNS)
+    return spark.read.schema(consumers.ARCHIVE_SCHEMA).parquet(sinks.table).select(*consumers.ARCHIVE_COLUMNS)
 
 
 def dual_consumer_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -540,20 +530,18 @@ def dual_consumer_ingest(spark: SparkSession, base: str, out: str | None = None)
     archive_sinks = _consumer_sinks(f"{dest}/archive")
     live_sinks = _consumer_sinks(f"{dest}/live")
     # The landed topic has no "latest" position, so both consumers read it from its start.
-    src = landed_topic(base, spark)
+    src = landed_topic(base)
     queries = consumers.start_pipeline(spark, src, archive_sinks, live_sinks, f"{dest}/_checkpoints", trigger=None)
     for query in queries:
         query.awaitTermination()
-    rows = []
+    parts = []
     for sink, sinks in (("archive", archive_sinks), ("log", live_sinks)):
-        accepted = spark.read.parquet(sinks.table).select(F.count(F.lit(1)).alias("n"))
-        rejected = _read_or_empty(spark, sinks.quarantine, "topic string").select(F.count(F.lit(1)).alias("n"))
-        rows.append(
-            accepted.crossJoin(rejected.withColumnRenamed("n", "r")).select(
-                F.lit(sink).alias("sink"), F.col("n").alias("accepted"), F.col("r").alias("rejected")
-            )
-        )
-    return rows[0].unionByName(rows[1])
+        for path, is_rejected in ((sinks.table, False), (sinks.quarantine, True)):
+            parts.append(spark.read.parquet(path).select(F.lit(sink).alias("sink"), F.lit(is_rejected).alias("is_rejected")))
+    rows = functools.reduce(DataFrame.unionByName, parts)
+    return rows.groupBy("sink").agg(
+        F.count_if(~F.col("is_rejected")).alias("accepted"), F.count_if("is_rejected").alias("rejected")
+    )
 
 
 def consumer_batch_metrics(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -561,18 +549,27 @@ def consumer_batch_metrics(spark: SparkSession, base: str, out: str | None = Non
     write time in ms and write attempts."""
     configure(spark)
     sinks = _run_live(spark, base, _out(spark, out, "live"))
-    return spark.read.parquet(sinks.metrics).select("batch_id", "processed", "errors", "write_ms", "attempts")
+    return spark.read.parquet(sinks.metrics).select(F.col("batch_id").cast("long").alias("batch_id"), "processed", "errors", "write_ms", "attempts")
 
 
-def live_source_batches(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def live_source_batches(spark: SparkSession, base: str, out: str | None = None, max_offsets: int = 1000) -> DataFrame:
     """Per micro-batch and partition of the rate-limited live source: records, offset range
-    and offsets skipped."""
+    and offsets skipped.
+
+    Landed files cannot be read in part, so the topic is first written in files of at most
+    ``max_offsets`` records, and each micro-batch takes one file.
+    """
     configure(spark)
     dest = _out(spark, out, "source-batches")
-    src = landed_topic(base)
-    query = views.start_source_batches(spark, src, f"{dest}/batches", f"{dest}/_checkpoint", trigger=None)
+    wire = records.distinct_records(_topic(spark, base))
+    ordered = wire.repartitionByRange("timestamp", "partition", "offset").sortWithinPartitions("timestamp", "partition", "offset")
+    ordered.write.option("maxRecordsPerFile", max_offsets).parquet(f"{dest}/landing")
+    src = TopicSource(path=f"{dest}/landing")
+    query = views.start_source_batches(
+        spark, src, f"{dest}/batches", f"{dest}/_checkpoint", max_offsets, max_files_per_trigger=1, trigger=None
+    )
     query.awaitTermination()
-    return spark.read.parquet(f"{dest}/batches")
+    return spark.read.parquet(f"{dest}/batches").withColumn("batch_id", F.col("batch_id").cast("long"))
 
 
 def tail_symbol_stream(
@@ -592,15 +589,14 @@ def tail_symbol_stream(
         trigger=None,
     )
     query.awaitTermination()
-    schema = "entry_id string, price string, volume string, created_at string, processed_at string"
-    return _read_or_empty(spark, f"{dest}/entries", schema).select("entry_id", *logs.TEXT_FIELDS)
+    return spark.read.schema(views.TAIL_SCHEMA).parquet(f"{dest}/entries").select("entry_id", *logs.TEXT_FIELDS)
 
 
 def latest_quote_stream(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Latest quote per ticker kept by a streaming aggregation over the topic."""
     configure(spark)
     dest = _out(spark, out, "latest-quotes")
-    src = landed_topic(base, spark)
+    src = landed_topic(base)
     query = views.start_latest_quotes(spark, src, f"{dest}/updates", f"{dest}/_checkpoint", trigger=None)
     query.awaitTermination()
     return views.current_rows(spark, f"{dest}/updates", "ticker")

@@ -4,10 +4,10 @@ A record is one (topic, partition, offset). The landed topic can hold a record m
 once (an identical copy at the same position); every operator here counts it once.
 Producer retries, the same key and value at a new offset, are separate records.
 
-Classification runs in the scan stage (built-in expressions only). De-duplication is a
-hash aggregate keyed on the record position, which spreads evenly even when one ticker
-or partition dominates; it runs after classification so the shuffle carries the narrow
-decoded row rather than the raw payload whenever the payload is not needed.
+Classification uses built-in expressions only. De-duplication is a
+hash aggregate over whole records, which spreads evenly even when one ticker or partition
+dominates; it runs before classification, so its shuffle also spreads the parsing of a
+landing of few large files over all tasks.
 """
 
 from __future__ import annotations
@@ -16,15 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions.ids import archive_id, entry_id
-from ticklake.functions.payload import TICK_FIELDS, json_string, with_tick_fields
+from ticklake.functions.payload import TICK_FIELDS, json_string, starts_with_json, with_tick_fields
 from ticklake.functions.timefmt import epoch_to_archive_time, epoch_to_live_text
 
 POSITION = ["topic", "partition", "offset"]
 
 
 def distinct_records(wire: DataFrame) -> DataFrame:
-    """One row per topic position; identical landed copies collapse to one."""
-    return wire.dropDuplicates(POSITION)
+    """One row per topic position. Landed copies are identical in every column, so a plain
+    ``distinct`` removes them with a hash aggregate and no sort."""
+    return wire.distinct()
 
 
 def live_reason(reason: Column | str = "reason") -> Column:
@@ -43,31 +44,29 @@ def classified(wire: DataFrame, live: bool = False, keep: tuple[str, ...] = ())
     to carry along (the raw ``value`` for a quarantine table, the ``key``, ...).
     """
     cols = list(dict.fromkeys([*POSITION, "value", *keep]))
-    decoded = with_tick_fields(wire.select(*cols), live=live)
+    decoded = with_tick_fields(distinct_records(wire.select(*cols)), live=live)
     rejected = F.col("reason").isNotNull()
-    out = decoded.select(
+    return decoded.select(
         *POSITION,
         "reason",
         *[F.when(~rejected, F.col(f)).alias(f) for f in TICK_FIELDS],
         *[c for c in keep if c not in POSITION],
     )
-    return distinct_records(out)
 
 
 def both_paths(wire: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every distinct record with ``archive_reason``, ``live_reason`` and the decoded
     fields (filled whenever the archive path accepts), from one parse."""
     cols = list(dict.fromkeys([*POSITION, "value", *keep]))
-    decoded = with_tick_fields(wire.select(*cols), live=False)
+    decoded = with_tick_fields(distinct_records(wire.select(*cols)), live=False)
     accepted = F.col("reason").isNull()
-    out = decoded.select(
+    return decoded.select(
         *POSITION,
         F.col("reason").alias("archive_reason"),
         live_reason().alias("live_reason"),
         *[F.when(accepted, F.col(f)).alias(f) for f in TICK_FIELDS],
         *[c for c in keep if c not in POSITION],
     )
-    return distinct_records(out)
 
 
 def validate(wire: DataFrame, live: bool) -> DataFrame:
@@ -80,25 +79,15 @@ def accepted(wire: DataFrame, live: bool, keep: tuple[str, ...] = ()) -> DataFra
     return classified(wire, live, keep).where(F.col("reason").isNull()).drop("reason")
 
 
-def quarantine(wire: DataFrame, live: bool) -> DataFrame:
-    """Rejected records with their reason and raw payload, for a quarantine table."""
-    return (
-        classified(wire, live, keep=("value",))
-        .where(F.col("reason").isNotNull())
-        .select("topic", "partition", "offset", "reason", "value")
-    )
-
-
 def decode(wire: DataFrame) -> DataFrame:
     """The four tick fields of every record; nulls for anything unreadable.
 
     A field is filled when the payload is a readable JSON object and the field is present,
     non-null and of its required type; no record is dropped.
     """
-    decoded = with_tick_fields(wire.select(*POSITION, "value"), live=False)
+    decoded = with_tick_fields(distinct_records(wire.select(*POSITION, "value")), live=False)
     readable = F.col("readable_object")
-    out = decoded.select(*POSITION, *[F.when(readable, F.col(f)).alias(f) for f in TICK_FIELDS])
-    return distinct_records(out).select("partition", "offset", *TICK_FIELDS)
+    return decoded.select("partition", "offset", *[F.when(readable, F.col(f)).alias(f) for f in TICK_FIELDS])
 
 
 def drop_empty(wire: DataFrame) -> DataFrame:
@@ -111,7 +100,7 @@ def drop_malformed(wire: DataFrame) -> DataFrame:
     """Records whose payload is non-empty UTF-8 starting with a strict JSON value."""
     text = F.col("value").cast("string")
     kept = wire.where(
-        (F.octet_length("value") > 0) & F.is_valid_utf8(text) & F.try_parse_json(text).isNotNull()
+        (F.octet_length("value") > 0) & F.is_valid_utf8(text) & starts_with_json(text)
     )
     return distinct_records(kept.select(*POSITION, "value")).select("partition", "offset", "value")
 
@@ -179,6 +168,10 @@ def encode_ticks(ticks: DataFrame) -> DataFrame:
     value = F.to_json(
         F.struct("ticker", "price", "volume", "created_at"), {"ignoreNullFields": "false"}
     )
+    # JSON has no infinity; a number beyond the range of doubles is read back as one. The
+    # price follows the ticker, whose own quotes are escaped, so only it is found.
+    for infinite, number in (("Infinity", "1e999"), ("-Infinity", "-1e999")):
+        value = F.replace(value, F.lit(f'","price":"{infinite}"'), F.lit(f'","price":{number}'))
     return ticks.select(
         "partition",
         "offset",
@@ -207,7 +200,7 @@ def latest_by_arrival(ticks: DataFrame) -> DataFrame:
 
 # A JSON string or number with optional surrounding JSON white space, and nothing else.
 _JSON_SCALAR_KEY = (
-    r'^[ \t\n\r]*("([^"\\\x00-\x1f]|\\(["\\/bfnrt]|u[0-9a-fA-F]{4}))*"'
+    r'^[ \t\n\r]*("(?:[^"\\\x00-\x1f]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
     r"|-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?)[ \t\n\r]*$"
 )
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 # Times in the feed carry no zone; every rendering and parse in this library is UTC.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # The last of several equal names in a JSON object wins, as JSON readers commonly do.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -42,13 +44,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     A cluster names it in ``spark.checkpoint.dir``; it is also registered with the
-    SparkContext so ``DataFrame.checkpoint`` writes there. When the setting is unset
-    (single-machine runs and tests) the context's own checkpoint folder is used, and
-    failing that a fresh local folder is created and registered.
+    SparkContext so ``DataFrame.checkpoint`` writes there. On a single machine the
+    context's own checkpoint folder will do, or else a fresh local one; on a cluster each
+    executor would write to its own disk, so a missing setting is an error there.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if sc.getCheckpointDir() is None:
+        if not configured and sc.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ticklake-ckpt-"))
     return configured or sc.getCheckpointDir()
 
