@@ -37,6 +37,7 @@ PACK = 200_000
 #: Sets that one task compares with each other; larger blocks are split.
 PART = 2_000
 KEY_BYTES = 5
+MEMBER_BITS = 2**26
 
 
 def _least_overlap(n: np.ndarray, percent: int) -> np.ndarray:
@@ -171,13 +172,24 @@ def _blocks(packs: DataFrame, percent: int) -> DataFrame:
     return components(edges).select("node", F.col("component").alias("block"))
 
 
+def _likely(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Documents that may be members, by a bitmap of hashed ids that always has 8 MB at
+    most. It keeps the texts of nearly all others out of the join that follows."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(MEMBER_BITS)) + 1
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    marks = members.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substr("_bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, (bit % 8).cast("int")) == 1
+    return docs.join(F.broadcast(marks), (bucket == F.col("_bucket")) & marked).select(*docs.columns)
+
+
 def _links(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Edges (u, v) that connect all similar nodes. ``members`` has node, block and doc_id."""
     parts = members.groupBy("block").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
     own = F.pmod(F.hash("node"), F.col("parts"))
     dealt = members.join(parts, "block").withColumn("part", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     dealt = dealt.select("doc_id", "node", "block", "part", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"))
-    texts = _padded(docs.select("doc_id", "text").join(dealt, "doc_id"), "node", "block", "part", "a", "b")
+    texts = _padded(_likely(docs.select("doc_id", "text"), members).join(dealt, "doc_id"), "node", "block", "part", "a", "b")
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
