@@ -14,7 +14,7 @@ VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 # Made-up texts with the white space, marks and control strings that make word cuts unsafe.
 TEXTS = [
     "", " ", "a", "The cat's hat, sat.", "two  spaces", "line\n break \n end ", " lead", "tab\t x \ty", "é ü 東京 ١٢٣ 4.5",
-    "end<|endoftext|>start <|endoftext|> again", "x" * 3000, "a,b c.,d e;", "\n\n a", "a \x1c b\x85 c", "word " * 500, "emoji 🙂🙂 ok",
+    "end<|endoftext|>start <|endoftext|> again", "x" * 3000, "a,b c.,d e;", "\n\n a", "a \x1c b\x85 c", "word " * 500, "emoji 🙂🙂 ok", "a.\nB c\n\nd e\n f", "x\n" * 5000 + "y",
 ]
 
 

@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-WORDS_KEPT = 500_000
+WORDS_KEPT = 700_000
 
 
 def _printable_bytes() -> dict[int, str]:
@@ -26,48 +26,63 @@ def _printable_bytes() -> dict[int, str]:
 
 
 class _Words(dict):
-    """Ids, as little-endian 32-bit integers, of a word with the space before it; None
-    where the word cannot be encoded apart from its neighbours."""
+    """Ids, as little-endian 32-bit integers, of a word after ``lead`` (a space, or nothing
+    at the start of a text or line); None where it cannot be encoded apart from its
+    neighbours."""
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, lead: str, starts: _Words | None = None):
         super().__init__()
         self.tokenizer = tokenizer
         self.model = tokenizer.model
         self.letters = _printable_bytes()
+        self.lead = lead
+        self.starts = self if starts is None else starts
 
-    def _piece(self, piece: str) -> list[int]:
-        return [t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))]
+    def _piece(self, piece: str) -> bytes:
+        tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))
+        return np.array([t.id for t in tokens], dtype="<u4").tobytes()
 
-    def __missing__(self, word: str) -> bytes | None:
+    def _encoded(self, word: str) -> bytes | None:
         if not word or word[0].isspace() or "<|" in word:
-            ids = None
-        elif word.isalpha():
-            ids = self._piece(" " + word)
-        elif word[-1] in ".,;:!?" and word[:-1].isalpha():
-            ids = self._piece(" " + word[:-1]) + self._piece(word[-1])
-        else:
-            ids = self.tokenizer.encode(" " + word, add_special_tokens=False).ids
-        self[word] = found = None if ids is None else np.array(ids, dtype="<u4").tobytes()
+            return None
+        if word.isalpha():
+            return self._piece(self.lead + word)
+        if word[-1] in ".,;:!?" and word[:-1].isalpha():
+            return self[word[:-1]] + self.starts.mark(word[-1])
+        lines = word.split("\n")
+        if len(lines) > 1 and not any(not line or line[0].isspace() or line[-1].isspace() for line in lines):
+            # A line break between visible characters is a piece of its own.
+            return self.starts.mark("\n").join([self[lines[0]], *(self.starts[line] for line in lines[1:])])
+        return np.array(self.tokenizer.encode(self.lead + word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def mark(self, mark: str) -> bytes:
+        """A single punctuation mark or line break; kept apart from words."""
+        key = (mark,)
+        if key not in self:
+            self[key] = self._piece(mark)
+        return self[key]
+
+    def __missing__(self, word: str) -> bytes | None:
+        self[word] = found = self._encoded(word)
         return found
 
 
 class TextEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.words = _Words(self.tokenizer)
-
-    def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        self.starts = _Words(self.tokenizer, "")
+        self.words = _Words(self.tokenizer, " ", self.starts)
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
+        for words in (self.starts, self.words):
+            if len(words) > WORDS_KEPT:
+                words.clear()
         first, *rest = text.split(" ")
-        if len(self.words) > WORDS_KEPT:
-            self.words.clear()
-        ids = [self.words[word] for word in rest]
-        if None in ids or "<|" in first:
-            return self.whole(text)
-        return (self.whole(first) if first else b"") + b"".join(ids)
+        ids = [self.starts[first] if first else b"", *map(self.words.__getitem__, rest)]
+        if None in ids:
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return b"".join(ids)
 
 
 @lru_cache(maxsize=2)
