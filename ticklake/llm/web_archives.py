@@ -32,7 +32,7 @@ from ticklake.llm.files import in_arrow, new_folder, open_store, written
 
 #: The capture time of pages that carry none.
 CAPTURED_AT = "2026-01-01T00:00:00Z"
-#: Captures that one merging task orders, about, and the most keys used to choose the ranges.
+#: Captures that one merging task orders, about, and the number of keys that choose the ranges, about.
 RANGE_ROWS = 4_000
 RANGE_KEYS = 10_000
 GROUP_ROWS = 512
@@ -190,8 +190,9 @@ def capture_histories(spark: SparkSession, archives: DataFrame) -> DataFrame:
     if not runs:
         return spark.createDataFrame([], HISTORY)
     total = archives.agg(F.sum("n")).first()[0]
-    keys = spark.read.parquet(*runs).select("key")
-    chosen = sorted(r.key for r in keys.orderBy(F.xxhash64("key")).limit(RANGE_KEYS).collect())
+    # A sample of keys places the cuts between ranges; every record is merged all the same.
+    sampled = F.pmod(F.xxhash64("key"), F.lit(max(1, total // RANGE_KEYS))) == 0
+    chosen = sorted(r.key for r in spark.read.parquet(*runs).select("key").where(sampled).collect())
     n = max(1, min(len(chosen), -(-total // RANGE_ROWS)))
     cuts = ["", *dict.fromkeys(chosen[len(chosen) * i // n] for i in range(1, n))]
     ranges = [(i, low, high) for i, (low, high) in enumerate(zip(cuts, [*cuts[1:], None]))]
