@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("topic_messages", "log_entries", "stock_archive", "group_commits", "ws_sessions", "symbols")
+TABLES = ("topic_messages", "log_entries", "stock_archive", "group_commits", "ws_sessions", "symbols", "archive_receipts", "viewer_sockets")
 
 
 def norm(v):

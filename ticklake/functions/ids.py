@@ -44,6 +44,12 @@ def split_entry_id(col: Column) -> tuple[Column, Column]:
     return F.when(both, ms), F.when(both, seq)
 
 
+def packed_order(first: Column, second: Column) -> Column:
+    """One number that orders like the pair (first, second) of non-negative 64-bit numbers.
+    Spark can hash-aggregate a maximum over it, which it cannot over a struct."""
+    return first.cast("decimal(19,0)") * F.lit(str(1 << 63)).cast("decimal(19,0)") + second.cast("decimal(19,0)")
+
+
 def parse_cursor(cursor: str) -> tuple[int, int]:
     """(ms, seq) of a reader's cursor: ``<ms>-<seq>``, or ``<ms>`` meaning seq 0."""
     text = str(cursor).strip()

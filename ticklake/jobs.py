@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import dataclasses
 import functools
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.functions.payload import TICK_FIELDS, with_tick_fields
 from ticklake.operators import archive as arc
-from ticklake.operators import logs, offsets, reads, records, retention, sessions
+from ticklake.operators import logs, offsets, reads, receipts, records, retention, sessions
 from ticklake.session import configure, materialize, scratch_path
 from ticklake.sources import tables
 from ticklake.sources.topic import TopicSource, write_messages
@@ -289,6 +290,49 @@ def republish_archive_to_topic(spark: SparkSession, base: str, out: str | None =
     return written.select("id", "partition", "key", "value")
 
 
+def archive_daily_bars(spark: SparkSession, base: str) -> DataFrame:
+    """Opening, highest, lowest and closing price and traded volume per ticker and day."""
+    configure(spark)
+    return arc.daily_bars(tables.stock_archive(spark, base))
+
+
+def archive_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Per partition, the offset ranges accepted on the topic but missing from the archive."""
+    configure(spark)
+    ticks = records.accepted(_topic(spark, base), live=False)
+    return receipts.gaps(ticks, tables.read_table(spark, base, "archive_receipts"), materialize)
+
+
+def archive_repair(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Archive every accepted tick that has no receipt yet; returns the rows written.
+
+    Rows go out in batches of 50. Each row holds its own receipt (partition, offset and
+    time of writing), so rows and receipts appear together. Rows that earlier runs wrote
+    under the same ``out`` count as archived.
+    """
+    configure(spark)
+    dest = _out(spark, out, "archive-repair")
+    run = time.time_ns()
+    repaired = consumers.earlier_rows(spark, dest, run, "partition int, offset long")
+    known = tables.read_table(spark, base, "archive_receipts").select(*receipts.RECORD).unionByName(repaired)
+    missing = archive_rows(receipts.unarchived(records.accepted(_topic(spark, base), live=False), known))
+    rows = receipts.in_batches(missing, consumers.ARCHIVE_INSERT_BATCH, materialize).withColumn("written_at", F.current_timestamp())
+    consumers.with_retries(lambda: consumers.overwrite_batch(rows, dest, run), consumers.ARCHIVE_RETRY_DELAYS_S)
+    return spark.read.schema(consumers.ARCHIVE_SCHEMA).parquet(f"{dest}/batch_id={run}")
+
+
+def rebuild_logs_from_archive(
+    spark: SparkSession, base: str, as_of: str = AS_OF, max_age_s: float = MAX_AGE_S, max_len: int = TRIM_MAX_LEN, out: str | None = None
+) -> DataFrame:
+    """Refill the ticker logs from the archive; the table written has the shape of a log
+    export, so history and tail reads accept it."""
+    configure(spark)
+    dest = _out(spark, out, "rebuilt-logs")
+    written = arc.write_version(arc.as_logs(tables.stock_archive(spark, base), as_of, max_age_s, max_len, materialize), dest)
+    numbers = F.col("price").cast("double").alias("price"), F.col("volume").cast("int").alias("volume")
+    return written.select("id", "stream_key", "position", *numbers, "created_at")
+
+
 # --- ticker logs ------------------------------------------------------------------------
 
 
@@ -322,6 +366,12 @@ def display_rows(spark: SparkSession, base: str) -> DataFrame:
     return logs.display_rows(_log(spark, base))
 
 
+def log_delay_by_hour(spark: SparkSession, base: str) -> DataFrame:
+    """Per hour, how long ticks took from their creation to their log entry."""
+    configure(spark)
+    return logs.delays_by_hour(_log(spark, base), materialize)
+
+
 def orphan_stream_keys(spark: SparkSession, base: str) -> DataFrame:
     """Ticker logs whose ticker is not on the symbol list (such as ``stock:None``)."""
     return logs.orphan_stream_keys(_log(spark, base), tables.symbols(spark, base))
@@ -469,6 +519,12 @@ def session_deliveries(spark: SparkSession, base: str, as_of: str = AS_OF, ttl_s
     )
 
 
+def session_reconnects(spark: SparkSession, base: str, gap_s: float = 60, ttl_s: float = TTL_S) -> DataFrame:
+    """Per reconnect within a short gap, the history a viewer received and what of it was a repeat."""
+    configure(spark)
+    return sessions.reconnects(tables.read_table(spark, base, "viewer_sockets"), _log(spark, base), gap_s, ttl_s, materialize)
+
+
 def live_frame_fanout(spark: SparkSession, base: str) -> DataFrame:
     """Live frames the server sends per hour: each entry times the sessions watching its symbol."""
     configure(spark)

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticklake.functions.ids import packed_order
 from ticklake.functions.payload import json_string
-from ticklake.functions.timefmt import archive_time_to_epoch
+from ticklake.functions.timefmt import LIVE_TIME_FORMAT, archive_time_to_epoch
 from ticklake.plans.ordered import positions
 
 TICK_CONTENT = ["ticker", "price", "volume", "created_at"]
@@ -60,8 +61,55 @@ def replayed_batches(archive: DataFrame) -> DataFrame:
 
 def dedupe(archive: DataFrame) -> DataFrame:
     """One row per tick content: the first written (lowest id), columns unchanged."""
-    first = archive.groupBy(*TICK_CONTENT).agg(F.min_by(F.struct(*ARCHIVE_COLUMNS), "id").alias("r"))
-    return first.select("r.*")
+    return archive.groupBy(*TICK_CONTENT).agg(F.min("id").alias("id")).select(*ARCHIVE_COLUMNS)
+
+
+def daily_bars(archive: DataFrame) -> DataFrame:
+    """Per ticker and day of the tick time: opening, highest, lowest and closing price,
+    traded volume and number of ticks.
+
+    Replayed copies count once; rows without a ticker or a price are left out. Time and id
+    are packed into one number, so that opening and closing need fixed-width buffers and
+    each task reduces its rows before the shuffle.
+    """
+    ticks = dedupe(archive).where(F.col("ticker").isNotNull() & F.col("price").isNotNull() & ~F.isnan("price"))
+    order = packed_order(F.unix_micros(F.col("created_at").cast("timestamp")), F.col("id"))
+    return ticks.groupBy("ticker", F.to_date("created_at").alias("day")).agg(
+        F.min_by("price", order).alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", order).alias("close"),
+        F.coalesce(F.sum("volume"), F.lit(0)).cast("long").alias("volume"),
+        F.count("*").alias("ticks"),
+    )
+
+
+def as_logs(archive: DataFrame, as_of: str, max_age_s: float, max_len: int, materialize=None) -> DataFrame:
+    """The archive's recent ticks as ticker logs, in the shape of a log export, with the
+    ``id`` of the archive row and the ``position`` in the log.
+
+    Ticks that the live path would reject are left out. A log follows the order in which
+    its ticks were archived: every entry arrives at ``as_of``, numbered by archive id.
+    """
+    end = F.unix_micros(F.lit(as_of).cast("timestamp"))
+    at = F.unix_micros(F.col("created_at").cast("timestamp"))
+    complete = F.col("ticker").isNotNull() & F.col("volume").isNotNull() & F.col("price").isNotNull() & ~F.isnan("price")
+    rows = dedupe(archive).where(complete & at.between(end - int(max_age_s * 1_000_000), end))
+    if materialize:
+        rows = materialize(rows)
+    ranked = positions(rows, ["ticker"], ["id"], F.floor(F.col("id") / OFFSET_BLOCK))
+    cut = rows.groupBy("ticker").agg(F.greatest(F.count("*") - max_len, F.lit(0)).alias("_cut"))
+    kept = ranked.join(cut, "ticker").where(F.col("position") > F.col("_cut"))
+    return kept.select(
+        "id",
+        F.concat(F.lit("stock:"), "ticker").alias("stream_key"),
+        (F.col("position") - F.col("_cut")).alias("position"),
+        F.concat_ws("-", F.floor(end / 1000), "id").alias("entry_id"),
+        F.col("price").cast("string").alias("price"),
+        F.col("volume").cast("string").alias("volume"),
+        F.date_format("created_at", LIVE_TIME_FORMAT).alias("created_at"),
+        F.date_format(F.lit(as_of).cast("timestamp"), "yyyy-MM-dd'T'HH:mm:ss").alias("processed_at"),
+    )
 
 
 def write_version(rows: DataFrame, dest: str) -> DataFrame:

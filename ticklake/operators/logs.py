@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.functions.ids import split_entry_id
+from ticklake.functions.ids import packed_order, split_entry_id
+from ticklake.plans.ordered import running_total
 
 PREFIX = "stock:"
 ENTRY = ["stream_key", "entry_id"]
@@ -76,16 +77,43 @@ def stream_sizes(log: DataFrame) -> DataFrame:
 
 def latest_quote(log: DataFrame) -> DataFrame:
     """Per ticker log, the entry with the greatest id: the last to arrive, even if its
-    tick time is older. A partial aggregate (``max_by``), so no log is sorted."""
-    latest = entries(log).groupBy("stream_key").agg(
-        F.max_by(F.struct("entry_id", "price", "volume", "created_at"), F.struct("ms", "seq")).alias("e")
-    )
-    return latest.select(
+    tick time is older.
+
+    The greatest id is found as one number, which hash-aggregates in every task, and joined
+    back to the log for the entry's text. An id that cannot be read is the least.
+    """
+    order = F.coalesce(packed_order(*split_entry_id(F.col("entry_id"))), F.lit(-1)).alias("_order")
+    rows = ticker_logs(log).select(*ENTRY, "price", "volume", "created_at", order)
+    latest = rows.groupBy("stream_key").agg(F.max("_order").alias("_order"))
+    return rows.join(latest, ["stream_key", "_order"]).dropDuplicates(["stream_key"]).select(
         key_ticker().alias("ticker"),
-        F.col("e.entry_id").alias("entry_id"),
-        F.col("e.price").try_cast("double").alias("price"),
-        F.col("e.volume").try_cast("int").alias("volume"),
-        F.col("e.created_at").alias("created_at"),
+        "entry_id",
+        F.col("price").try_cast("double").alias("price"),
+        F.col("volume").try_cast("int").alias("volume"),
+        "created_at",
+    )
+
+
+def delays_by_hour(log: DataFrame, materialize=None) -> DataFrame:
+    """Per hour of arrival, how long entries took from their tick time to the log, in ms:
+    three percentiles (values that occur) and the greatest.
+
+    Equal delays of an hour are counted first; a running count over them, in blocks of one
+    minute of delay, finds the percentiles exactly without gathering an hour in one task.
+    """
+    delay = F.col("arrival_ms") - F.unix_millis(F.col("created_at").cast("timestamp"))
+    hour = F.date_trunc("hour", F.timestamp_millis("arrival_ms"))
+    typed = type_entries(log).where(F.col("created_at").isNotNull())
+    counts = typed.groupBy(hour.alias("hour"), delay.alias("delay")).agg(F.count("*").alias("n"))
+    if materialize:
+        counts = materialize(counts)
+    running = running_total(counts, ["hour"], ["delay"], F.floor(F.col("delay") / 60_000), "n", name="_upto")
+    totals = counts.groupBy("hour").agg(F.sum("n").alias("entries"))
+    reached = lambda percent: F.min(F.when(F.col("_upto") * 100 >= F.col("entries") * percent, F.col("delay")))
+    return running.join(totals, "hour").groupBy("hour").agg(
+        F.first("entries").alias("entries"),
+        *[reached(percent).alias(f"p{percent}_ms") for percent in (50, 95, 99)],
+        F.max("delay").alias("max_ms"),
     )
 
 

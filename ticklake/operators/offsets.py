@@ -24,9 +24,8 @@ def consumer_lag(positions: DataFrame, commits: DataFrame) -> DataFrame:
     """Committed position, end of partition and records not yet consumed, per group and
     partition.
 
-    ``positions`` holds the topic's distinct (partition, offset) pairs. The count of
-    records at or above each committed position is answered from per-block counts plus
-    the one block holding the position, so a hot partition is never scanned per group.
+    ``positions`` holds the topic's distinct (partition, offset) pairs. Records and
+    committed positions are counted in one ordered sweep, however many groups there are.
     """
     latest = latest_commits(commits)
     ends = positions.groupBy("partition").agg((F.max("offset") + 1).alias("end_offset"))

@@ -9,7 +9,7 @@ ordered sweep per log, and running totals over that sweep (computed block-wise,
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.operators.logs import PREFIX, entries
@@ -66,6 +66,18 @@ def session_deliveries(
     longer than the TTL at connect. Live entries arrive after connect and at or before the
     disconnect (``as_of`` while open).
     """
+    end = F.coalesce(F.col("disconnected_at"), F.lit(as_of).cast("timestamp"))
+    base = sessions.select(
+        "session_id", session_key(F.col("symbol")).alias("stream_key"), F.unix_millis("connected_at").alias("_from"), F.unix_millis(end).alias("_to")
+    )
+    live = F.greatest(F.col("end")["_count"] - F.col("connect")["_count"], F.lit(0)).cast("long").alias("live_entries")
+    return _with_history(base, log, ttl_s, materialize).select("session_id", "stream_key", "history_entries", live)
+
+
+def _with_history(base: DataFrame, log: DataFrame, ttl_s: float, materialize=None) -> DataFrame:
+    """Add to ``base`` (session_id, stream_key, and two moments _from and _to in ms)
+    ``history_entries``, what a viewer connecting at _from receives, and the state of the
+    log at both moments, ``connect`` and ``end``."""
     ttl_ms = int(round(ttl_s * 1000))
     entries_in = arrivals(log)
     if materialize:
@@ -88,14 +100,12 @@ def session_deliveries(
     )
     # A sweep per log: entries, and one probe at each session's connect and end moment.
     # Entries sort before probes at the same millisecond ("at or before").
-    end = F.coalesce(F.col("disconnected_at"), F.lit(as_of).cast("timestamp"))
-    base = sessions.select("session_id", session_key(F.col("symbol")).alias("stream_key"), "connected_at", end.alias("_end"))
     probes = base.select(
         "stream_key",
         F.explode(
             F.array(
-                F.struct(F.unix_millis("connected_at").alias("ms"), F.lit("connect").alias("_probe")),
-                F.struct(F.unix_millis("_end").alias("ms"), F.lit("end").alias("_probe")),
+                F.struct(F.col("_from").alias("ms"), F.lit("connect").alias("_probe")),
+                F.struct(F.col("_to").alias("ms"), F.lit("end").alias("_probe")),
             )
         ).alias("p"),
         "session_id",
@@ -126,9 +136,47 @@ def session_deliveries(
     history = F.when(
         c["_last_ms"].isNull() | (c["ms"] - c["_last_ms"] > ttl_ms), F.lit(0)
     ).otherwise(c["_count"] - c["_run_start"] + 1)
-    live = F.greatest(F.col("end")["_count"] - c["_count"], F.lit(0))
-    return base.join(at, "session_id").select(
-        "session_id", "stream_key", history.cast("long").alias("history_entries"), live.cast("long").alias("live_entries")
+    return base.join(at, "session_id").withColumn("history_entries", history.cast("long"))
+
+
+def reconnects(sockets: DataFrame, log: DataFrame, gap_s: float = 60, ttl_s: float = 86_400, materialize=None) -> DataFrame:
+    """Sockets by which a viewer came back to a symbol within ``gap_s`` of leaving it, with
+    the history received, and how much of it an earlier socket had already delivered.
+
+    A viewer's connections to one symbol are few, so a plain window orders them; the log
+    is only read through the sweep.
+    """
+    mine = Window.partitionBy("viewer_id", "stream_key").orderBy("_from", "socket_id")
+    earlier, so_far = mine.rowsBetween(Window.unboundedPreceding, -1), mine.rowsBetween(Window.unboundedPreceding, 0)
+    never = F.lit(2**62)
+    seen = sockets.select(
+        "socket_id",
+        "viewer_id",
+        session_key(F.col("symbol")).alias("stream_key"),
+        F.unix_millis("connected_at").alias("_from"),
+        F.coalesce(F.unix_millis("disconnected_at"), never).alias("_left"),
+    )
+    seen = seen.withColumns({"_to": F.max("_left").over(earlier), "_no": F.row_number().over(mine)})
+    first = F.coalesce(F.col("_from") - F.col("_to") > int(round(gap_s * 1000)), F.lit(True))
+    start = F.last(F.when(first, F.struct("socket_id", "_no")), ignorenulls=True).over(so_far)
+    back = seen.withColumn("_start", start).where(F.col("_start")["_no"] < F.col("_no"))
+    back = back.select(
+        F.col("socket_id").alias("session_id"),
+        "stream_key",
+        "_from",
+        F.least("_from", "_to").alias("_to"),
+        F.col("_start")["socket_id"].alias("_first"),
+        (F.col("_no") - F.col("_start")["_no"]).cast("long").alias("reconnect_no"),
+    )
+    if materialize:
+        back = materialize(back)
+    again = F.greatest(F.col("end")["_count"] - F.col("connect")["_run_start"] + 1, F.lit(0))
+    return _with_history(back, log, ttl_s, materialize).select(
+        F.col("session_id").alias("socket_id"),
+        F.col("_first").alias("session_id"),
+        "reconnect_no",
+        "history_entries",
+        F.when(F.col("history_entries") > 0, again).otherwise(0).cast("long").alias("repeated_entries"),
     )
 
 

@@ -95,43 +95,21 @@ def count_at_or_above(
     """For each probe row, count ``rows`` of the same key whose ``value`` >= the probe's
     ``threshold``, without joining every probe with every row of its key.
 
-    Rows are summed per block of ``width`` values; full blocks above the threshold come
-    from a suffix sum over that block table, and only the rows inside the threshold's own
-    block are compared one by one.
+    Rows and thresholds form one ordered sweep per key, each threshold before the rows
+    equal to it; the running count there is what lies below it.
     """
     keys = list(keys)
-    blocked = rows.select(*keys, F.col(value).alias("_v")).withColumn(BLOCK, F.floor(F.col("_v") / width))
-    counts = blocked.groupBy(*keys, BLOCK).agg(F.count(F.lit(1)).alias("_n"))
-    # Many probes may share a threshold (for example groups that committed the same
-    # position); count once per distinct (key, threshold).
-    probe_blocks = probes.select(*keys, threshold).distinct().withColumn(BLOCK, F.floor(F.col(threshold) / width))
-    # Rows in blocks strictly above the probe's block: the key's total less a running
-    # total up to that block. Probe blocks join the block table with a count of zero so
-    # the running total exists for them even when their block holds no rows.
-    probe_keys = probe_blocks.select(*keys, BLOCK).distinct().withColumn("_n", F.lit(0).cast("long"))
-    all_blocks = counts.unionByName(probe_keys).groupBy(*keys, BLOCK).agg(F.sum("_n").alias("_n"))
-    upto = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    above = (
-        all_blocks.select(*keys, BLOCK, (F.sum("_n").over(whole) - F.sum("_n").over(upto)).alias("_above"))
-        .join(probe_blocks.select(*keys, BLOCK, threshold), [*keys, BLOCK])
-        .groupBy(*keys, threshold)
-        .agg(F.max("_above").alias("_above"))
-    )
-    # Rows inside the probe's own block at or above the threshold.
-    inside = (
-        probe_blocks.select(*keys, BLOCK, threshold)
-        .alias("p")
-        .join(blocked.alias("r"), [*keys, BLOCK])
-        .where(F.col("r._v") >= F.col(f"p.{threshold}"))
-        .groupBy(*keys, threshold)
-        .agg(F.count(F.lit(1)).alias("_inside"))
-    )
+    counted = rows.select(*keys, F.col(value).alias("_v"), F.lit(1).alias("_one"))
+    # Many probes may share a threshold; each (key, threshold) is counted once.
+    asked = probes.select(*keys, F.col(threshold).alias("_v"), F.lit(0).alias("_one")).distinct()
+    sweep = running_total(counted.unionByName(asked), keys, ["_v", "_one"], F.floor(F.col("_v") / width), "_one", name="_below")
+    below = sweep.where("_one = 0").select(*keys, F.col("_v").alias(threshold), "_below")
+    totals = counted.groupBy(*keys).agg(F.count("*").alias("_all"))
     return (
-        probes.join(above, [*keys, threshold], "left")
-        .join(inside, [*keys, threshold], "left")
-        .withColumn(name, (F.coalesce("_above", F.lit(0)) + F.coalesce("_inside", F.lit(0))).cast("long"))
-        .drop("_above", "_inside")
+        probes.join(below, [*keys, threshold], "left")
+        .join(totals, keys, "left")
+        .withColumn(name, F.coalesce(F.col("_all") - F.col("_below"), F.lit(0)).cast("long"))
+        .drop("_below", "_all")
     )
 
 
