@@ -133,23 +133,23 @@ def fit_centroids(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE, k
     return model
 
 
-def identify(docs: DataFrame, model: Centroids, keep: list[str] | None = None) -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``rejected`` to the columns ``keep`` (``doc_id``
-    if not given) of every document, judged by its text alone; no shuffle."""
-    keep = keep or ["doc_id"]
+def identify(docs: DataFrame, model: Centroids) -> DataFrame:
+    """``doc_id``, ``lang_pred``, ``score`` and ``rejected`` of every document, judged by its
+    text alone; no shuffle."""
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(batch.num_columns - 1)
-            for start in range(0, batch.num_rows, 256):
-                found = model.nearest(texts.slice(start, 256).to_pylist())
-                columns = [batch.column(i).slice(start, 256) for i in range(len(keep))]
-                columns += [pa.array([f[i] for f in found], t) for i, t in enumerate((pa.string(), pa.float64(), pa.bool_()))]
-                yield pa.RecordBatch.from_arrays(columns, [*keep, "lang_pred", "score", "rejected"])
+            for part in _parts(batch):
+                found = model.nearest(part["text"].to_pylist())
+                columns = [pa.array([f[i] for f in found], t) for i, t in enumerate((pa.string(), pa.float64(), pa.bool_()))]
+                yield pa.RecordBatch.from_arrays([part["doc_id"], *columns], ["doc_id", "lang_pred", "score", "rejected"])
 
-    fields = ", ".join(f"`{name}` {docs.schema[name].dataType.simpleString()}" for name in keep)
-    inputs = docs.select(*keep, F.col("text").alias("_text"))
-    return in_arrow(inputs, predict, f"{fields}, lang_pred string, score double, rejected boolean")
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double, rejected boolean"
+    return in_arrow(docs.select("doc_id", "text"), predict, schema)
+
+
+def _parts(batch: pa.RecordBatch, rows: int = 256) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
 
 
 def held_out(doc_id: str = "doc_id") -> F.Column:
@@ -160,4 +160,10 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
 def keep_identified(docs: DataFrame) -> DataFrame:
     """The documents whose language is recognised, with their columns unchanged."""
     model = fit_centroids(docs.where(~held_out()))
-    return identify(docs, model, docs.columns).where(~F.col("rejected")).select(*docs.columns)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _parts(batch):
+                yield part.filter(pa.array([not rejected for _, _, rejected in model.nearest(part["text"].to_pylist())]))
+
+    return in_arrow(docs, keep, docs.schema)

@@ -91,20 +91,19 @@ def draw_probabilities(fitted: DataFrame, keep: float) -> DataFrame:
 
 
 def mix(docs: DataFrame, powers: Mapping[str, float] = FLATTENING, keep: float = KEEP, seed: int = 0) -> DataFrame:
-    """The drawn documents: columns of ``docs`` and ``probability``. ``docs`` has doc_id,
-    text and every property in ``powers``; ``topic`` is derived where it is missing."""
-    columns = docs.columns
-    full = docs if "topic" in columns else docs.withColumn("topic", topic_of(F.col("text")))
+    """The drawn documents: columns of ``docs`` and ``probability``, which replaces a
+    column of that name. ``docs`` has doc_id, text and every property in ``powers``;
+    ``topic`` is derived where it is missing."""
+    full = docs if "topic" in docs.columns else docs.withColumn("topic", topic_of(F.col("text")))
     names = list(powers)
     weighed = full.select(*names, token_estimate(F.col("text")).alias("n_tokens"))
-    chances = draw_probabilities(rake(cell_weights(weighed, powers), names), keep)
-    chances = chances.select(*[F.col(n).alias(f"_{n}") for n in names], F.col("probability").alias("_probability"))
+    chances = draw_probabilities(rake(cell_weights(weighed, powers), names), keep).select(*names, "probability")
     same_cell = F.lit(True)
     for n in names:
-        same_cell = same_cell & F.col(n).eqNullSafe(F.col(f"_{n}"))
+        same_cell = same_cell & F.col(f"doc.{n}").eqNullSafe(F.col(f"cell.{n}"))
     # The same row always draws the same number, whichever task works on it.
-    number = F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.col("text")), F.lit(seed))
+    number = F.xxhash64(F.coalesce(F.col("doc.doc_id").cast("string"), F.col("doc.text")), F.lit(seed))
     draw = F.shiftrightunsigned(number, 11) / F.lit(float(2**53))
-    chance = F.coalesce("_probability", F.lit(keep))
-    drawn = full.join(chances, same_cell, "left").where(draw < chance)
-    return drawn.select(*full.columns, chance.alias("probability"))
+    chance = F.coalesce("cell.probability", F.lit(keep))
+    drawn = full.alias("doc").join(chances.alias("cell"), same_cell, "left").where(draw < chance)
+    return drawn.select(*[F.col(f"doc.`{c}`") for c in full.columns if c != "probability"], chance.alias("probability"))
