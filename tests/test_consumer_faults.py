@@ -1,6 +1,8 @@
 """The consumers on landings that repeat, reject or delay records. All ticks are made up."""
 
+import dataclasses
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -111,3 +113,60 @@ def test_infinite_prices_and_long_keys(spark):
     assert records.key_mismatch(keys).count() == 1
     parts = spark.createDataFrame([("9999999999999999999-1",), ("5-6",)], "id string").select(*split_entry_id(F.col("id"))).collect()
     assert [tuple(r) for r in parts] == [(None, None), (5, 6)]
+
+
+def test_the_store_gets_every_entry_once(spark, scratch):
+    """The store is a made-up stand-in: a folder for each key, a file for each entry. Its
+    first write stops halfway, its second is whole but never answered."""
+    root = f"{scratch}/store"
+
+    def connect():
+        import os
+
+        class Store:
+            ops = ()
+
+            def xrange(self, key, min, max):
+                return os.path.exists(f"{root}/{key}/{min}")
+
+            def pipeline(self):
+                self.ops = []
+                return self
+
+            def xadd(self, key, fields, id):
+                self.ops.append((key, id, fields))
+
+            def expire(self, key, seconds):
+                assert seconds == 86_400
+
+            def execute(self):
+                tries = len(os.listdir(root))
+                os.makedirs(f"{root}/try {tries}")
+                fault = [f for f in ("half", "silent") if not os.path.exists(f"{root}-{f}")][:1]
+                for key, id, fields in self.ops[: 1 if fault == ["half"] else None]:
+                    os.makedirs(f"{root}/{key}", exist_ok=True)
+                    with open(f"{root}/{key}/{id}", "x") as entry:
+                        entry.write(fields["price"])
+                for f in fault:
+                    os.makedirs(f"{root}-{f}")
+                    raise ConnectionError(f)
+
+        return Store()
+
+    configure(spark)
+    os.makedirs(root)
+    src, sinks = TopicSource(path=f"{scratch}/in"), dataclasses.replace(sinks_in(scratch), store=connect)
+    for first in (0, 3, 3):
+        land(spark, src.path, tick(), tick(), "{", first=first)
+        consumers.start_live_consumer(spark, src, sinks, f"{scratch}/ck", trigger=None, starting="earliest").awaitTermination()
+    assert len(os.listdir(f"{root}/stock:AAA")) == 4
+
+
+def test_every_entry_reaches_the_viewers(spark, data_dir, scratch):
+    base = f"{data_dir}/sf0.001"
+    fields = ["partition", "offset", "price", "volume", "created_at"]
+    got = jobs.live_path_to_viewers(spark, base, out=f"{scratch}/path", max_offsets=1000)
+    assert sorted(map(str, got.select(fields).collect())) == sorted(map(str, jobs.project_live(spark, base).select(fields).collect()))
+    assert got.select("stream_key", "entry_id").distinct().count() == got.count()
+    frame = json.loads(spark.read.parquet(f"{scratch}/path/frames").first().frame)
+    assert set(frame) == {"id", "data", "timestamp"}

@@ -63,16 +63,12 @@ def validate_ticks_live(spark: SparkSession, base: str, out: str | None = None)
 def _validate(spark: SparkSession, base: str, live: bool, out: str | None) -> DataFrame:
     configure(spark)
     dest = _out(spark, out, "classified")
-    classified = records.classified(_topic(spark, base), live, keep=("value",)).withColumn(
-        "value", F.when(F.col("reason").isNotNull(), F.col("value"))
-    )
-    # One pass classifies and writes; the quarantine table and the result read it back.
-    classified.write.mode("errorifexists").parquet(f"{dest}/records")
-    written = spark.read.parquet(f"{dest}/records")
-    written.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason", "value").write.mode(
-        "errorifexists"
-    ).parquet(f"{dest}/quarantine")
-    return written.select("partition", "offset", "reason", *TICK_FIELDS)
+    rejected = F.col("reason").isNotNull()
+    classified = records.classified(_topic(spark, base), live, keep=("value",))
+    classified = classified.withColumns({"value": F.when(rejected, F.col("value")), "rejected": rejected})
+    # One pass classifies and writes; the folder of rejected records is the quarantine.
+    classified.write.mode("errorifexists").partitionBy("rejected").parquet(dest)
+    return spark.read.schema(classified.schema).parquet(dest).select("partition", "offset", "reason", *TICK_FIELDS)
 
 
 def decode_ticks(spark: SparkSession, base: str) -> DataFrame:
@@ -608,6 +604,37 @@ def consumer_batch_metrics(spark: SparkSession, base: str, out: str | None = Non
     return spark.read.parquet(sinks.metrics).select(F.col("batch_id").cast("long").alias("batch_id"), "processed", "errors", "write_ms", "attempts")
 
 
+def _landed_in_parts(wire: DataFrame, dest: str, max_offsets: int) -> TopicSource:
+    """The topic in order of arrival, in files of at most ``max_offsets`` records."""
+    order = ["timestamp", "partition", "offset"]
+    wire.repartitionByRange(*order).sortWithinPartitions(*order).write.option("maxRecordsPerFile", max_offsets).parquet(dest)
+    return TopicSource(path=dest)
+
+
+def live_path_to_viewers(spark: SparkSession, base: str, out: str | None = None, max_offsets: int = 50_000) -> DataFrame:
+    """The whole live path: the live consumer appends ticks to the logs while a tail
+    delivers every new entry to its viewers. Returns what was delivered.
+
+    Each micro-batch of the consumer takes at most ``max_offsets`` records.
+    """
+    configure(spark)
+    dest = _out(spark, out, "live-path")
+    sinks = _consumer_sinks(dest)
+    src = _landed_in_parts(_topic(spark, base), f"{dest}/landing", max_offsets)
+    consumers.create_log(spark, sinks.table)
+    tail = views.start_frames(spark, sinks.table, f"{dest}/frames", f"{dest}/_tail_checkpoint")
+    consumer = consumers.start_live_consumer(
+        spark, src, sinks, f"{dest}/_checkpoint", trigger=None, starting="earliest", max_files_per_trigger=1
+    )
+    try:
+        consumer.awaitTermination()
+        tail.processAllAvailable()
+    finally:
+        tail.stop()
+    delivered = spark.read.schema(views.FRAMES_SCHEMA).parquet(f"{dest}/frames")
+    return delivered.drop("frame")
+
+
 def live_source_batches(spark: SparkSession, base: str, out: str | None = None, max_offsets: int = 1000) -> DataFrame:
     """Per micro-batch and partition of the rate-limited live source: records, offset range
     and offsets skipped.
@@ -617,10 +644,7 @@ def live_source_batches(spark: SparkSession, base: str, out: str | None = None,
     """
     configure(spark)
     dest = _out(spark, out, "source-batches")
-    wire = records.distinct_records(_topic(spark, base))
-    ordered = wire.repartitionByRange("timestamp", "partition", "offset").sortWithinPartitions("timestamp", "partition", "offset")
-    ordered.write.option("maxRecordsPerFile", max_offsets).parquet(f"{dest}/landing")
-    src = TopicSource(path=f"{dest}/landing")
+    src = _landed_in_parts(records.distinct_records(_topic(spark, base)), f"{dest}/landing", max_offsets)
     query = views.start_source_batches(
         spark, src, f"{dest}/batches", f"{dest}/_checkpoint", max_offsets, max_files_per_trigger=1, trigger=None
     )
