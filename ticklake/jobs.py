@@ -677,9 +677,9 @@ def latest_quote_stream(spark: SparkSession, base: str, out: str | None = None)
     configure(spark)
     dest = _out(spark, out, "latest-quotes")
     src = landed_topic(base)
-    query = views.start_latest_quotes(spark, src, f"{dest}/updates", f"{dest}/_checkpoint", trigger=None)
+    query = views.start_latest_quotes(spark, src, f"{dest}/quotes", f"{dest}/_checkpoint", trigger=None)
     query.awaitTermination()
-    return views.current_rows(spark, f"{dest}/updates", "ticker")
+    return views.current_quotes(spark, f"{dest}/quotes")
 
 
 def stream_sizes_live(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

@@ -25,12 +25,13 @@ def lookup_by_ticker(archive: DataFrame, ticker: str) -> DataFrame:
 def lookup_by_ids(archive: DataFrame, ids: DataFrame | list[int]) -> DataFrame:
     """Rows whose id is in ``ids``.
 
-    A short Python list becomes an ``IN`` filter pushed into the scan. A DataFrame of ids
-    (any size) is de-duplicated and semi-joined; adaptive execution broadcasts it when its
-    measured size is small and shuffles both sides on ``id`` otherwise.
+    The ids are de-duplicated and semi-joined; adaptive execution broadcasts them when
+    their measured size is small and shuffles both sides on ``id`` otherwise. For a list,
+    the range it spans is pushed into the scan as well.
     """
     if isinstance(ids, list):
-        return archive.where(F.col("id").isin(sorted(set(ids)))).select(*ARCHIVE_COLUMNS)
+        archive = archive.where(F.col("id").between(min(ids, default=0), max(ids, default=-1)))
+        ids = archive.sparkSession.createDataFrame([(i,) for i in ids], "id long")
     wanted = ids.select(F.col(ids.columns[0]).cast("long").alias("id")).distinct()
     return archive.join(wanted, "id", "left_semi").select(*ARCHIVE_COLUMNS)
 
@@ -141,9 +142,9 @@ def to_topic_messages(archive: DataFrame, symbols: DataFrame) -> tuple[DataFrame
     (exact text) and its price and volume are present with a finite price; the rest are
     refused with their id. ``created_at`` goes out as exact epoch seconds with six
     decimals, so parsing the message gives back the row's microseconds. The symbol list is
-    a fixed few hundred rows and is broadcast.
+    short, so Spark broadcasts it by its size.
     """
-    listed = F.broadcast(symbols.select(F.col("ticker").alias("_symbol"), F.col("position").alias("_position")))
+    listed = symbols.select(F.col("ticker").alias("_symbol"), F.col("position").alias("_position"))
     routed = archive.join(listed, F.col("ticker") == F.col("_symbol"), "left")
     finite = ~F.isnan("price") & (F.abs("price") != F.lit(float("inf")))
     ok = F.col("_position").isNotNull() & F.col("price").isNotNull() & F.col("volume").isNotNull() & finite
@@ -171,7 +172,7 @@ def to_topic_messages(archive: DataFrame, symbols: DataFrame) -> tuple[DataFrame
 
 def route_partitions(tickers: DataFrame, symbols: DataFrame) -> DataFrame:
     """Each distinct ticker with its list position (null when unlisted)."""
-    listed = F.broadcast(symbols.select(F.col("ticker").alias("_symbol"), F.col("position").alias("partition")))
+    listed = symbols.select(F.col("ticker").alias("_symbol"), F.col("position").alias("partition"))
     return (
         tickers.select("ticker")
         .where(F.col("ticker").isNotNull())
@@ -183,9 +184,7 @@ def route_partitions(tickers: DataFrame, symbols: DataFrame) -> DataFrame:
 
 def misrouted(ticks: DataFrame, symbols: DataFrame) -> DataFrame:
     """Records on a partition other than their ticker's list position, or unlisted."""
-    listed = F.broadcast(
-        symbols.select(F.col("ticker").alias("_symbol"), F.col("position").alias("expected_partition"))
-    )
+    listed = symbols.select(F.col("ticker").alias("_symbol"), F.col("position").alias("expected_partition"))
     joined = ticks.where(F.col("ticker").isNotNull()).join(listed, F.col("ticker") == F.col("_symbol"), "left")
     return joined.where(
         F.col("expected_partition").isNull() | (F.col("expected_partition") != F.col("partition"))

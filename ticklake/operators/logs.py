@@ -132,8 +132,8 @@ def orphan_stream_keys(log: DataFrame, symbols: DataFrame) -> DataFrame:
     """Ticker logs whose ticker is not on the symbol list, with their entry counts.
 
     Counts are aggregated first, so the anti join sees one row per log; the symbol list
-    is a fixed few hundred rows and is broadcast.
+    is short, so Spark broadcasts it by its size.
     """
     sizes = stream_sizes(log).withColumnRenamed("size", "entries")
-    listed = F.broadcast(symbols.select(F.col("ticker").alias("_listed")))
+    listed = symbols.select(F.col("ticker").alias("_listed"))
     return sizes.join(listed, key_ticker() == F.col("_listed"), "left_anti")

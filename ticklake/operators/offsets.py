@@ -56,11 +56,7 @@ def commit_rewinds(commits: DataFrame) -> DataFrame:
 
 
 def resume_points(commits: DataFrame, group: str) -> DataFrame:
-    """Where ``group`` resumes in each partition it has committed in.
-
-    One row per partition: bounded by the topic's partition count (at most 4096, the
-    limit of the packed archive id), so the table is safe to broadcast.
-    """
+    """Where ``group`` resumes in each partition it has committed in."""
     mine = commits.where(F.col("group_id") == F.lit(group))
     return latest_commits(mine).select("partition", F.col("committed_offset").alias("resume_offset"))
 
@@ -68,7 +64,7 @@ def resume_points(commits: DataFrame, group: str) -> DataFrame:
 def records_from(records: DataFrame, resume: DataFrame) -> DataFrame:
     """Records at or above their partition's resume point; partitions without one start at
     their first offset."""
-    joined = records.join(F.broadcast(resume), "partition", "left")
+    joined = records.join(resume, "partition", "left")
     return joined.where(F.col("resume_offset").isNull() | (F.col("offset") >= F.col("resume_offset"))).drop(
         "resume_offset"
     )
