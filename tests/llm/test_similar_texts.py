@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from ticklake.llm import signature_tree
 from ticklake.llm import similar_texts as st
 from ticklake.llm.signature_tree import linked
 
@@ -40,16 +41,20 @@ def made_up_texts(seed):
     return [(i * 7 % 1009, t) for i, t in enumerate(texts)]
 
 
-@pytest.mark.parametrize("seed, part", [(1, 2000), (2, 3)])
-def test_components_equal_all_pairs(spark, monkeypatch, seed, part):
+@pytest.mark.parametrize("seed, part, shingles", [(1, 2000, 4_000_000), (2, 3, 4_000_000), (3, 2000, 500)])
+def test_components_equal_all_pairs(spark, monkeypatch, seed, part, shingles):
     monkeypatch.setattr(st, "PART", part)
+    monkeypatch.setattr(st, "PART_SHINGLES", shingles)
+    monkeypatch.setattr(st, "PACKS_COUNTED", 2)
     monkeypatch.setattr(st, "PACK", 500)
     rows = made_up_texts(seed)
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, node string").repartition(3)
     assert {tuple(r) for r in st.similar_texts(docs).collect()} == plain_components(rows)
 
 
-def test_trees_equal_all_pairs():
+@pytest.mark.parametrize("bits", [2**30, 2**14])
+def test_trees_equal_all_pairs(monkeypatch, bits):
+    monkeypatch.setattr(signature_tree, "TREE_BITS", bits)
     draw = np.random.default_rng(5)
     bases = [draw.integers(0, 2**48, draw.integers(1, 300), dtype=np.uint64) for _ in range(30)]
     sets = [np.unique(b[draw.random(len(b)) < draw.choice([0.85, 0.95, 1.1])]) for b in bases for _ in range(6)]
@@ -68,5 +73,13 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     text = "a b c d e f g h"
     docs = spark.createDataFrame([(5, text), (5, text), (None, text), (9, text), (8, None)], "doc_id long, text string")
     assert sorted((r.doc_id or 0, r.component_id) for r in st.similar_texts(docs).collect()) == [(0, 5), (5, 5), (5, 5), (8, 8), (9, 5)]
-    assert sorted(r.doc_id for r in st.without_near_copies(docs).collect()) == [5, 5, 8]
+    assert sorted(r.doc_id for r in st.without_near_copies(docs).collect()) == [5, 8]
     assert st.similar_texts(docs.where("doc_id < 0")).count() == 0
+
+
+def test_rows_without_id_stay_unless_they_are_copies(spark):
+    other = "i j k l m n o p"
+    rows = [(None, "a b c d e f g h"), (4, "a b c d e f g h"), (None, other), (None, other), (7, "q r s t u"), (7, "v w x y z"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted(map(str, (tuple(r) for r in st.without_near_copies(docs).collect())))
+    assert kept == sorted(map(str, [rows[1], rows[2], rows[4], rows[5], rows[6]]))

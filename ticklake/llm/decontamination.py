@@ -198,40 +198,58 @@ def benchmark_phrases(benchmark: DataFrame, window: int = WINDOW) -> Phrases:
     return Phrases.of([tuple(r) for r in benchmark.select("item_id", "text").collect()], window)
 
 
+def _shards(batches: Iterator[pa.RecordBatch], phrases: Phrases) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray, list[set[str]]]]:
+    """The rows in shards of about ``SHARD_WORDS`` words, each with its rows' numbers of words
+    and of words hit, and the items that hit them."""
+    number = phrases.numbers.get
+    rows, texts, held = [], [], 0
+
+    def judged() -> tuple[pa.Table, np.ndarray, np.ndarray, list[set[str]]]:
+        hits, items = _shard_hits(texts, phrases)
+        return pa.Table.from_batches(rows), np.array([len(t) for t in texts]), np.array(hits), items
+
+    for batch in batches:
+        first = 0
+        for i, text in enumerate(batch.column("text")):
+            words = words_of(text.as_py())
+            texts.append(np.fromiter((number(w, 1) for w in words), np.int64, len(words)))
+            held += len(words) + 1
+            if held >= SHARD_WORDS:
+                rows.append(batch.slice(first, i + 1 - first))
+                yield judged()
+                first, rows, texts, held = i + 1, [], [], 0
+        if first < batch.num_rows:
+            rows.append(batch.slice(first))
+    if texts:
+        yield judged()
+
+
+def _contaminated(words: np.ndarray, hits: np.ndarray) -> np.ndarray:
+    return (hits > 0) & (HIT_SHARE * hits >= words)
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Per document: n_words, n_hit, n_items, items_sha256 and contaminated; no shuffle."""
     shared = docs.sparkSession.sparkContext.broadcast(benchmark_phrases(benchmark, window))
     names = ["doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated"]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        phrases = shared.value
-        number = phrases.numbers.get
-
-        def shard(ids: list, texts: list[np.ndarray]) -> pa.RecordBatch:
-            sizes, (hits, items) = [len(t) for t in texts], _shard_hits(texts, phrases)
+        for rows, words, hits, items in _shards(batches, shared.value):
             digests = [hashlib.sha256(",".join(sorted(i)).encode()).hexdigest() for i in items]
-            dirty = [h > 0 and HIT_SHARE * h >= n for h, n in zip(hits, sizes)]
-            columns = [pa.array(ids, pa.int64()), *(pa.array(x, pa.int64()) for x in (sizes, hits, map(len, items)))]
-            return pa.RecordBatch.from_arrays([*columns, pa.array(digests), pa.array(dirty)], names)
-
-        ids, texts, held = [], [], 0
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words = words_of(text.as_py())
-                texts.append(np.fromiter((number(w, 1) for w in words), np.int64, len(words)))
-                ids.append(doc_id)
-                held += len(words)
-                if held >= SHARD_WORDS:
-                    yield shard(ids, texts)
-                    ids, texts, held = [], [], 0
-        if ids:
-            yield shard(ids, texts)
+            counts = [pa.array(x, pa.int64()) for x in (words, hits, [len(i) for i in items])]
+            yield from pa.table([rows["doc_id"], *counts, pa.array(digests), pa.array(_contaminated(words, hits))], names).to_batches()
 
     schema = "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean"
-    return in_arrow(docs.select("doc_id", "text"), judge, schema)
+    return in_arrow(docs.select(F.col("doc_id").cast("long"), "text"), judge, schema)
+
+
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The documents that are not contaminated, with their columns unchanged. Each row is
+    judged by its own text, also where ids are null or repeated; no shuffle."""
+    shared = docs.sparkSession.sparkContext.broadcast(benchmark_phrases(benchmark, window))
 
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, words, hits, _ in _shards(batches, shared.value):
+            yield from rows.filter(pa.array(~_contaminated(words, hits))).to_batches()
 
-def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that are not contaminated, with their columns unchanged."""
-    dirty = contamination(docs, benchmark).where("contaminated").select("doc_id").distinct()
-    return docs.join(dirty, "doc_id", "left_anti").select(*docs.columns)
+    return in_arrow(docs, keep, docs.schema)

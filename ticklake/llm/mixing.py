@@ -49,8 +49,8 @@ def cell_weights(docs: DataFrame, powers: Mapping[str, float]) -> DataFrame:
     cells = written(cells.where(F.col("tokens") > 0), "mixing-cells")
     for name, power in powers.items():
         shares = cells.groupBy(F.col(name).alias("_value")).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("_share"))
-        total = shares.agg(F.sum("_share").alias("_all"))
-        shares = shares.join(F.broadcast(total)).select("_value", (F.col("_share") / F.col("_all")).alias(f"target_{name}"))
+        total = shares.agg(F.sum("_share")).first()[0] or 1.0
+        shares = shares.select("_value", (F.col("_share") / total).alias(f"target_{name}"))
         cells = cells.join(shares, F.col(name).eqNullSafe(F.col("_value"))).drop("_value")
     return cells
 

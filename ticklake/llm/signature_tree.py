@@ -13,6 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 
 FANOUT = 8
+#: Bits of all leaves together, at most. Shorter bitmaps rule out fewer pairs but lose none.
+TREE_BITS = 2**30
 
 
 @dataclass
@@ -34,7 +36,8 @@ class SignatureTrees:
         self.sets = [sets[i] for i in self.order]
         self.percent = percent
         self.labels = np.arange(len(sets))
-        self.width = 1 << max(6, (4 * max(map(len, sets), default=1)).bit_length())
+        wanted = (4 * max(map(len, sets), default=1)).bit_length()
+        self.width = 1 << max(6, min(wanted, (TREE_BITS // max(1, len(sets))).bit_length() - 1))
 
     def tree(self, first: int, last: int) -> Node:
         """The tree over sets ``first`` to ``last`` of the sorted order."""

@@ -34,8 +34,11 @@ from ticklake.llm.signature_tree import linked
 PERCENT = 80
 #: Shingles in one packed row, about.
 PACK = 200_000
-#: Sets that one task compares with each other; larger blocks are split.
+#: Sets that one task compares with each other, and their shingles, about; larger blocks are split.
 PART = 2_000
+PART_SHINGLES = 4_000_000
+#: Packed rows whose shingles one task counts, about.
+PACKS_COUNTED = 50
 KEY_BYTES = 5
 MEMBER_BITS = 2**26
 
@@ -98,13 +101,17 @@ def packed_sets(docs: DataFrame, percent: int) -> DataFrame:
     return in_arrow(_padded(docs, "doc_id"), pack, schema)
 
 
-def _frequencies(packs: DataFrame) -> DataFrame:
+def _buckets(packs: DataFrame) -> int:
+    """How many buckets the shingles are counted in; each has a bounded number of them."""
+    return max(int(packs.sparkSession.conf.get("spark.sql.shuffle.partitions")), packs.count() // PACKS_COUNTED)
+
+
+def _frequencies(packs: DataFrame, buckets: int) -> DataFrame:
     """For each pack, how common its distinct shingles are in the corpus: (pack, levels),
     where each level holds a bucket of shingles and the bit lengths of their counts less 1.
 
     A shingle is sent once for each pack, however many of the pack's texts hold it.
     """
-    buckets = int(packs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,7 +143,7 @@ def _frequencies(packs: DataFrame) -> DataFrame:
 def _rarest_shingles(packs: DataFrame, percent: int) -> DataFrame:
     """(node, shingle): for nodes that may have a partner, shingles of which they share at
     least one with each."""
-    buckets = int(packs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = _buckets(packs)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,7 +167,7 @@ def _rarest_shingles(packs: DataFrame, percent: int) -> DataFrame:
                 chosen = (rank <= (parts - needed)[owner]) & (level > 0)
                 yield pa.RecordBatch.from_arrays([pa.array(nodes[owner[chosen]]), pa.array(found[chosen].astype(np.int64))], ["node", "shingle"])
 
-    joined = packs.join(_frequencies(packs), "pack").select("nodes", "sizes", "parts", "shingles", "levels")
+    joined = packs.join(_frequencies(packs, buckets), "pack").select("nodes", "sizes", "parts", "shingles", "levels")
     return in_arrow(joined, choose, "node long, shingle long")
 
 
@@ -184,8 +191,9 @@ def _likely(docs: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _links(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Edges (u, v) that connect all similar nodes. ``members`` has node, block and doc_id."""
-    parts = members.groupBy("block").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
+    """Edges (u, v) that connect all similar nodes. ``members`` has node, block, doc_id and n_shingles."""
+    parts = F.ceil(F.greatest(F.count("*") / PART, F.sum("n_shingles") / PART_SHINGLES)).cast("int")
+    parts = members.groupBy("block").agg(parts.alias("parts"))
     own = F.pmod(F.hash("node"), F.col("parts"))
     dealt = members.join(parts, "block").withColumn("part", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     dealt = dealt.select("doc_id", "node", "block", "part", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"))
@@ -215,7 +223,8 @@ def similar_texts(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     similarity is at least ``percent`` hundredths."""
     packs = written(packed_sets(docs, percent), "shingle-sets")
     rows = packs.select(F.inline(F.arrays_zip("ids", "nodes", "sizes"))).toDF("doc_id", "node", "n_shingles")
-    nodes = written(rows.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "shingle-nodes")
+    named = rows.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("node")
+    nodes = written(named.agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles")), "shingle-nodes")
     members = written(_blocks(packs, percent).join(nodes, "node"), "blocks")
     joined = components(_links(docs, members, percent))
     groups = nodes.join(joined, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
@@ -227,6 +236,11 @@ def similar_texts(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """One document of each group of similar ones, that with the smallest id."""
-    kept = similar_texts(docs, percent).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document of each group of similar ones, that with the smallest id. Rows without an
+    id rank last; of rows that repeat both id and text one stays."""
+    number = lambda doc_id, text: F.coalesce(doc_id, F.xxhash64(text).bitwiseOR(F.lit(2**62)).bitwiseAND(F.lit(2**63 - 1)))
+    found = similar_texts(docs.select(number(F.col("doc_id"), F.col("text")).alias("doc_id"), "text"), percent)
+    kept = written(found.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("n")), "single-copies")
+    same = number(F.col("doc.doc_id"), F.col("doc.text")) == F.col("kept.doc_id")
+    once, repeated = (docs.alias("doc").join(kept.where(n).alias("kept"), same, "left_semi") for n in ("n = 1", "n > 1"))
+    return once.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
