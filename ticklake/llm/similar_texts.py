@@ -19,11 +19,11 @@ name a component; extra columns are ignored; an empty table gives no rows.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.llm.components import components
@@ -179,15 +179,23 @@ def _blocks(packs: DataFrame, percent: int) -> DataFrame:
     return components(edges).select("node", F.col("component").alias("block"))
 
 
-def _likely(docs: DataFrame, members: DataFrame) -> DataFrame:
+def _likely(
+    docs: DataFrame, members: DataFrame, number: Callable[[Column, Column], Column] = lambda doc_id, text: doc_id, how: str = "left_semi"
+) -> DataFrame:
     """Documents that may be members, by a bitmap of hashed ids that always has 8 MB at
-    most. It keeps the texts of nearly all others out of the join that follows."""
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(MEMBER_BITS)) + 1
-    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
-    marks = members.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
-    byte = F.conv(F.hex(F.substr("_bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    most. It keeps the texts of nearly all others out of the join that follows. With
+    "left_anti" the documents that are surely no members."""
+
+    def place(doc_id: Column) -> tuple[Column, Column]:
+        at = F.pmod(F.xxhash64(doc_id), F.lit(MEMBER_BITS)) + 1
+        return F.bitmap_bucket_number(at), F.bitmap_bit_position(at)
+
+    bucket, bit = place(F.col("doc_id"))
+    marks = members.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("bits")).alias("mark")
+    bucket, bit = place(number(F.col("doc.doc_id"), F.col("doc.text")))
+    byte = F.conv(F.hex(F.substr("mark.bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
     marked = F.getbit(byte, (bit % 8).cast("int")) == 1
-    return docs.join(F.broadcast(marks), (bucket == F.col("_bucket")) & marked).select(*docs.columns)
+    return docs.alias("doc").join(F.broadcast(marks), (bucket == F.col("mark.bucket")) & marked, how)
 
 
 def _links(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
@@ -240,7 +248,10 @@ def without_near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     id rank last; of rows that repeat both id and text one stays."""
     number = lambda doc_id, text: F.coalesce(doc_id, F.xxhash64(text).bitwiseOR(F.lit(2**62)).bitwiseAND(F.lit(2**63 - 1)))
     found = similar_texts(docs.select(number(F.col("doc_id"), F.col("text")).alias("doc_id"), "text"), percent)
-    kept = written(found.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("n")), "single-copies")
+    own = F.max(F.col("doc_id") == F.col("component_id")).alias("own")
+    ids = written(found.groupBy("doc_id").agg(own, F.count("*").alias("n")), "single-copies")
+    # Most documents have no copy; they stay without being joined.
+    copied = ids.where("n > 1 OR NOT own")
     same = number(F.col("doc.doc_id"), F.col("doc.text")) == F.col("kept.doc_id")
-    once, repeated = (docs.alias("doc").join(kept.where(n).alias("kept"), same, "left_semi") for n in ("n = 1", "n > 1"))
-    return once.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
+    first = _likely(docs, copied, number).alias("doc").join(ids.where("own").alias("kept"), same, "left_semi")
+    return _likely(docs, copied, number, "left_anti").unionByName(first.dropDuplicates(["doc_id", "text"]))
