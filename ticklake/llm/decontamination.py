@@ -1,11 +1,12 @@
 """Benchmark decontamination with an FM-index over each shard of the corpus.
 
-A shard's words become numbers: each word that occurs in the benchmark has its own, and
-runs of such words long enough to hold a phrase are kept, with a divider after each. The
+The benchmark's phrases are cut into parts of bounded size, written once to the shared
+folder. A shard's words become numbers: each word that occurs in the benchmark has its own,
+and runs of such words long enough to hold a phrase are kept, with a divider after each. The
 shard's FM-index is the Burrows-Wheeler transform of that sequence in a wavelet tree, with
-every eighth suffix position. All phrases are searched backwards together, one word a
-step, by ranks in the tree. Occurrences are followed to the next stored position, and
-their spans are merged into the words that are hit.
+every eighth suffix position. One part after another, all phrases are searched backwards
+together, one word a step, by ranks in the tree. Occurrences are followed to the next stored
+position, and the spans of all parts are merged into the words that are hit.
 
 Defined results: words are runs of letters and digits, A-Z in lower case; a null text has
 none and is clean; an item shorter than the window is one phrase, an item without words
@@ -16,33 +17,42 @@ are ignored; with an empty benchmark every document is clean.
 from __future__ import annotations
 
 import hashlib
+import itertools
+import os
+import pickle
 import re
+import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.llm.files import in_arrow
+from ticklake.llm.files import in_arrow, new_folder, open_store
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 UPPER = {c: c + 32 for c in range(65, 91)}
 WINDOW = 13
 #: A document is contaminated when at least one in this many of its words is hit.
 HIT_SHARE = 20
-#: The benchmark is held by every task, so it must stay small; a larger one is refused.
-BENCHMARK_BYTES = 64_000_000
+#: Phrases that a task holds at a time, and about the bytes of benchmark text they come from.
+PART_PHRASES = 400_000
+PART_BYTES = 2_500_000
 SHARD_WORDS = 1_000_000
 SAMPLED = 8
 
 
+def _lower(text: str) -> str:
+    """ASCII letters in lower case; other letters, and all positions, stay as they are."""
+    return text.lower() if text.isascii() else text.translate(UPPER)
+
+
 def words_of(text: str | None) -> list[str]:
-    """ASCII letters in lower case; other letters stay as they are."""
-    if not text:
-        return []
-    return WORD.findall(text.lower() if text.isascii() else text.translate(UPPER))
+    return WORD.findall(_lower(text)) if text else []
 
 
 class WaveletTree:
@@ -133,123 +143,201 @@ class FMIndex:
 
 @dataclass
 class Phrases:
-    """The benchmark's distinct windows as rows of word numbers, and the items of each."""
+    """One part of the benchmark's phrases, each once, and the items of each."""
 
-    numbers: dict[str, int]
+    #: The word with number i is ``words[i - 1]``; 0 fills up rows of short phrases.
+    words: list[str]
     rows: np.ndarray
-    lengths: np.ndarray
-    items: list[list[str]]
-    #: By word number, the length of the shortest phrase with that word.
+    #: By word, the length of the shortest phrase with it.
     shortest: np.ndarray
+    names: list[str]
+    #: Phrase i belongs to the items ``owners[first[i] : first[i + 1]]``, by their place in ``names``.
+    first: np.ndarray
+    owners: np.ndarray
 
     @staticmethod
-    def of(items: list[tuple[object, str | None]], window: int = WINDOW) -> Phrases:
-        numbers: dict[str, int] = {}
-        found: dict[tuple[int, ...], set[str]] = {}
-        for item, text in items:
-            words = [numbers.setdefault(w, len(numbers) + 2) for w in words_of(text)]
-            for i in range(max(1, len(words) - window + 1) if words else 0):
-                found.setdefault(tuple(words[i : i + window]), set()).add(str(item))
-        rows, lengths = np.zeros((len(found), window), np.int64), np.array([len(p) for p in found], np.int64)
-        shortest = np.full(len(numbers) + 2, np.iinfo(np.int64).max)
-        for i, phrase in enumerate(found):
-            rows[i, window - len(phrase) :] = phrase
-            np.minimum.at(shortest, list(phrase), len(phrase))
-        return Phrases(numbers, rows, lengths, [sorted(x) for x in found.values()], shortest)
-
-
-def _shard_hits(texts: list[np.ndarray], phrases: Phrases) -> tuple[list[int], list[set[str]]]:
-    """For each document of a shard the number of words hit and the items that hit it."""
-    hits, items = [0] * len(texts), [set() for _ in texts]
-    sizes = np.array([len(t) + 1 for t in texts])
+    def of(items: list[tuple[str, list[str]]], window: int) -> Phrases:
+        """``items`` are names with their words, at least one each."""
+        numbers: defaultdict[str, int] = defaultdict(itertools.count(1).__next__)
+        names: defaultdict[str, int] = defaultdict(itertools.count().__next__)
+        rows, owners = [], []
+        for name, words in items:
+            own = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
+            own = np.concatenate([np.zeros(max(0, window - len(own)), np.int32), own])
+            rows.append(np.lib.stride_tricks.sliding_window_view(own, window))
+            owners.append(np.full(len(rows[-1]), names[name]))
+        rows, which = np.unique(np.concatenate(rows), axis=0, return_inverse=True)
+        pairs = np.unique(np.stack([which.ravel(), np.concatenate(owners)], axis=1), axis=0)
+        shortest = np.full(len(numbers) + 1, window)
+        np.minimum.at(shortest, rows, np.count_nonzero(rows, axis=1)[:, None])
+        return Phrases(list(numbers), rows, shortest[1:], list(names), np.searchsorted(pairs[:, 0], np.arange(len(rows) + 1)), pairs[:, 1])
+
+
+def _cut(batches: Iterator[pa.RecordBatch], window: int, most: int) -> Iterator[Phrases]:
+    """The phrases of all items in parts of at most ``most``; a long item is dealt to several."""
+    items, held = [], 0
+    for batch in batches:
+        for name, text in zip(batch.column("item_id"), batch.column("text")):
+            words, start = words_of(text.as_py()), 0
+            while start < len(words) and (start == 0 or start + window <= len(words)):
+                taken = words[start : start + most - held + window - 1]
+                items.append((str(name.as_py()), taken))
+                phrases = max(1, len(taken) - window + 1)
+                held, start = held + phrases, start + phrases
+                if held >= most:
+                    yield Phrases.of(items, window)
+                    items, held = [], 0
+    if items:
+        yield Phrases.of(items, window)
+
+
+def write_phrases(benchmark: DataFrame, window: int = WINDOW) -> list[str]:
+    """Write the benchmark's phrases to a new shared folder; returns the files, one a part."""
+    folder, most = new_folder(benchmark.sparkSession, "benchmark-phrases"), PART_PHRASES
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for phrases in _cut(batches, window, most):
+            path = os.path.join(folder, uuid.uuid4().hex)
+            store, name = open_store(path)
+            store.create_dir(os.path.dirname(name), recursive=True)
+            with store.open_output_stream(name) as out:
+                out.write(pickle.dumps(phrases, protocol=5))
+            yield pa.RecordBatch.from_pydict({"path": [path]})
+
+    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # Small files of a benchmark share a part, since every shard is searched with each.
+    few = benchmark.select("item_id", "text").coalesce(1 + size // PART_BYTES)
+    return sorted(r.path for r in in_arrow(few, write, "path string").collect())
+
+
+@lru_cache(maxsize=1)
+def _read_phrases(path: str) -> Phrases:
+    store, name = open_store(path)
+    with store.open_input_stream(name) as file:
+        return pickle.loads(file.read())
+
+
+def _shard_hits(texts: list[np.ndarray], numbers: dict[str, int], parts: list[str]) -> tuple[list[np.ndarray], list[set[str]]]:
+    """For each document of a shard whether each of its words is hit, and the items that hit
+    it. ``numbers`` has the shard's words, from 2 on."""
+    items: list[set[str]] = [set() for _ in texts]
+    ends = np.cumsum([len(t) + 1 for t in texts])
     # Number 1 divides documents and stands for words the benchmark does not know.
     words = np.concatenate([part for t in texts for part in (t, [1])])
+    cover = np.zeros(len(words) + 1, np.int64)
+
+    def result() -> tuple[list[np.ndarray], list[set[str]]]:
+        return [hit[:-1] for hit in np.split(np.cumsum(cover[:-1]) > 0, ends[:-1])], items
+
+    def in_shard(phrases: Phrases) -> np.ndarray:
+        return np.fromiter((numbers.get(w, 1) for w in phrases.words), np.int64, len(phrases.words))
+
+    never = np.iinfo(np.int64).max
+    shortest = np.full(len(numbers) + 2, never)
+    for path in parts:
+        phrases = _read_phrases(path)
+        own = in_shard(phrases)
+        shortest[own] = np.minimum(shortest[own], phrases.shortest)
+    shortest[:2] = never
+    known = shortest < never
+    renumbered = np.where(known, np.cumsum(known) + 1, 1)
+    words, shortest = renumbered[words], np.concatenate([[never, never], shortest[known]])
+
     edge = np.flatnonzero(words == 1)
     run = np.repeat(np.diff(edge, prepend=-1), np.diff(edge, prepend=-1)) - 1
-    useful = (words > 1) & (run >= phrases.shortest[words])
+    useful = (words > 1) & (run >= shortest[words])
     # A run stays whole if any of its words may start or continue a phrase that fits in it.
     number = np.repeat(np.arange(len(edge)), np.diff(edge, prepend=-1))
     keep = np.bincount(number[useful], minlength=len(edge)).astype(bool)[number]
     places = np.flatnonzero(keep)
-    if not len(places) or not len(phrases.rows):
-        return hits, items
-    index = FMIndex(words[places], len(phrases.shortest))
-    low, high = index.search(phrases.rows, phrases.lengths)
-    times = high - low
-    which = np.repeat(np.arange(len(times)), times)
-    rows = np.repeat(low - np.concatenate([[0], np.cumsum(times)[:-1]]), times) + np.arange(len(which))
-    starts = places[index.locate(rows)]
-    cover = np.zeros(len(words) + 1, np.int64)
-    np.add.at(cover, starts, 1)
-    np.add.at(cover, starts + phrases.lengths[which], -1)
-    ends = np.cumsum(sizes)
-    total = np.concatenate([[0], np.cumsum(np.cumsum(cover[:-1]) > 0)])
-    hits = (total[ends] - total[ends - sizes]).tolist()
-    owner = np.searchsorted(ends, starts, side="right")
-    for doc, phrase in np.unique(np.stack([owner, which], axis=1), axis=0).tolist():
-        items[doc].update(phrases.items[phrase])
-    return hits, items
-
-
-def benchmark_phrases(benchmark: DataFrame, window: int = WINDOW) -> Phrases:
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes; tasks hold at most {BENCHMARK_BYTES}. Search it in parts.")
-    return Phrases.of([tuple(r) for r in benchmark.select("item_id", "text").collect()], window)
-
-
-def _shards(batches: Iterator[pa.RecordBatch], phrases: Phrases) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray, list[set[str]]]]:
-    """The rows in shards of about ``SHARD_WORDS`` words, each with its rows' numbers of words
-    and of words hit, and the items that hit them."""
-    number = phrases.numbers.get
-    rows, texts, held = [], [], 0
-
-    def judged() -> tuple[pa.Table, np.ndarray, np.ndarray, list[set[str]]]:
-        hits, items = _shard_hits(texts, phrases)
-        return pa.Table.from_batches(rows), np.array([len(t) for t in texts]), np.array(hits), items
-
+    if not len(places):
+        return result()
+    index = FMIndex(words[places], len(shortest))
+    for path in parts:
+        phrases = _read_phrases(path)
+        rows = np.concatenate([[0], renumbered[in_shard(phrases)]])[phrases.rows]
+        complete = np.flatnonzero((rows != 1).all(axis=1))
+        rows = rows[complete]
+        lengths = np.count_nonzero(rows, axis=1)
+        low, high = index.search(rows, lengths)
+        times = high - low
+        which = np.repeat(np.arange(len(times)), times)
+        found = np.repeat(low - np.concatenate([[0], np.cumsum(times)])[:-1], times) + np.arange(len(which))
+        starts = places[index.locate(found)]
+        np.add.at(cover, starts, 1)
+        np.add.at(cover, starts + lengths[which], -1)
+        owner = np.searchsorted(ends, starts, side="right")
+        for doc, phrase in np.unique(np.stack([owner, complete[which]], axis=1), axis=0).tolist():
+            items[doc].update(phrases.names[i] for i in phrases.owners[phrases.first[phrase] : phrases.first[phrase + 1]])
+    return result()
+
+
+def _shards(batches: Iterator[pa.RecordBatch], parts: list[str]) -> Iterator[tuple[pa.Table, list[np.ndarray], list[set[str]]]]:
+    """The rows in shards of about ``SHARD_WORDS`` words; for each row whether each of its
+    words is hit, and the items that hit it."""
+
+    def numbering() -> defaultdict[str, int]:
+        return defaultdict(itertools.count(2).__next__)
+
+    rows, texts, held, numbers = [], [], 0, numbering()
     for batch in batches:
         first = 0
         for i, text in enumerate(batch.column("text")):
             words = words_of(text.as_py())
-            texts.append(np.fromiter((number(w, 1) for w in words), np.int64, len(words)))
+            texts.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
             held += len(words) + 1
             if held >= SHARD_WORDS:
                 rows.append(batch.slice(first, i + 1 - first))
-                yield judged()
-                first, rows, texts, held = i + 1, [], [], 0
+                yield pa.Table.from_batches(rows), *_shard_hits(texts, numbers, parts)
+                first, rows, texts, held, numbers = i + 1, [], [], 0, numbering()
         if first < batch.num_rows:
             rows.append(batch.slice(first))
     if texts:
-        yield judged()
+        yield pa.Table.from_batches(rows), *_shard_hits(texts, numbers, parts)
 
 
-def _contaminated(words: np.ndarray, hits: np.ndarray) -> np.ndarray:
-    return (hits > 0) & (HIT_SHARE * hits >= words)
+def _contaminated(hit: np.ndarray) -> bool:
+    return bool(hit.any()) and HIT_SHARE * int(hit.sum()) >= len(hit)
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Per document: n_words, n_hit, n_items, items_sha256 and contaminated; no shuffle."""
-    shared = docs.sparkSession.sparkContext.broadcast(benchmark_phrases(benchmark, window))
-    names = ["doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated"]
+def _spans(text: str | None, hit: np.ndarray) -> str:
+    """``start:end`` of every unbroken run of hit words, in characters, joined by commas."""
+    if not hit.any():
+        return ""
+    places = [m.span() for m in WORD.finditer(_lower(text))]
+    edges = np.flatnonzero(np.diff(hit.astype(np.int8), prepend=0, append=0)).tolist()
+    return ",".join(f"{places[a][0]}:{places[b - 1][1]}" for a, b in zip(edges[::2], edges[1::2]))
+
+
+def removal_spans(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Per document the columns of ``contamination`` and ``spans``, the merged passages to
+    remove as ``start:end`` in characters; no shuffle."""
+    parts = write_phrases(benchmark, window)
+    names = ["doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated", "spans"]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, words, hits, items in _shards(batches, shared.value):
+        for rows, hits, items in _shards(batches, parts):
             digests = [hashlib.sha256(",".join(sorted(i)).encode()).hexdigest() for i in items]
-            counts = [pa.array(x, pa.int64()) for x in (words, hits, [len(i) for i in items])]
-            yield from pa.table([rows["doc_id"], *counts, pa.array(digests), pa.array(_contaminated(words, hits))], names).to_batches()
+            counts = [pa.array(x, pa.int64()) for x in ([len(h) for h in hits], [int(h.sum()) for h in hits], [len(i) for i in items])]
+            spans = [_spans(text.as_py() if hit.any() else None, hit) for text, hit in zip(rows["text"], hits)]
+            yield from pa.table([rows["doc_id"], *counts, pa.array(digests), pa.array(map(_contaminated, hits)), pa.array(spans)], names).to_batches()
 
-    schema = "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean"
+    schema = "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, spans string"
     return in_arrow(docs.select(F.col("doc_id").cast("long"), "text"), judge, schema)
 
 
+def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Per document: n_words, n_hit, n_items, items_sha256 and contaminated; no shuffle."""
+    return removal_spans(docs, benchmark, window).drop("spans")
+
+
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents that are not contaminated, with their columns unchanged. Each row is
     judged by its own text, also where ids are null or repeated; no shuffle."""
-    shared = docs.sparkSession.sparkContext.broadcast(benchmark_phrases(benchmark, window))
+    parts = write_phrases(benchmark, window)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, words, hits, _ in _shards(batches, shared.value):
-            yield from rows.filter(pa.array(~_contaminated(words, hits))).to_batches()
+        for rows, hits, _ in _shards(batches, parts):
+            yield from rows.filter(pa.array([not _contaminated(hit) for hit in hits], pa.bool_())).to_batches()
 
     return in_arrow(docs, keep, docs.schema)

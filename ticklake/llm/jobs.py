@@ -34,8 +34,8 @@ def token_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:
-    """How far every document repeats benchmark texts."""
-    return decontamination.contamination(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+    """How far every document repeats benchmark texts, and the passages to remove."""
+    return decontamination.removal_spans(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
 
 
 def mixed_sample(spark: SparkSession, base: str) -> DataFrame:
