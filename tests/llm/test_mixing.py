@@ -3,8 +3,10 @@ import os
 
 import numpy as np
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ticklake.llm import mixing
+from ticklake.llm.jobs import tokenizer_file
 
 
 def test_weights_equal_plain_fitting(spark):
@@ -50,3 +52,23 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, probability string").drop("probability")
     assert mixing.mix(docs, keep=1.0).count() == 4
     assert mixing.mix(docs.where("doc_id < 0")).count() == 0
+
+
+def test_estimate_follows_tokens_in_every_script(spark):
+    texts = [
+        "人工智能是计算机科学的一个分支，它企图了解智能的实质。" * 9, "人工知能とは、計算という概念と道具を用いて知能を研究する分野を指す。" * 9,
+        "ปัญญาประดิษฐ์เป็นสาขาหนึ่งของวิทยาการคอมพิวเตอร์" * 9, "Свойство систем выполнять творческие функции. " * 9,
+        "alpha\nbeta\ngamma\ndelta\n" * 50, "for (int i = 0; i < n; i++) { sum += a[i]; }\n" * 20,
+    ]
+    encoder = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    frame = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    for text, row in zip(texts, frame.select(mixing.token_estimate(F.col("text")).alias("n")).collect()):
+        assert 0.6 < row.n / len(encoder.encode(text).ids) < 1.6, text
+
+
+def test_given_token_counts_are_used(spark):
+    rows = [(i, "a b", "long" if i % 2 else "short", "en", 900 if i % 2 else 100) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, size long")
+    chance = {r.source: r.probability for r in mixing.mix(docs, tokens="size").collect()}
+    want = (900 / 100) ** 0.3
+    assert abs(chance["short"] / chance["long"] - want) < 0.01

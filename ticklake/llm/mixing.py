@@ -6,7 +6,7 @@ The ratio of a cell's fitted to its present weight gives the probability with wh
 documents are drawn; where a cell would need more than it has, all of it is taken and the
 others make up for it.
 
-Defined results: nulls in a property form a cell of their own; a null text has no words and
+Defined results: nulls in a property form a cell of their own; a null text has no tokens and
 can be drawn like others of its cell; repeated rows share one draw; targets for values that
 no document has are left out and the rest scaled up; an empty table gives no rows. A
 table without any token is drawn with the plain ``keep`` share.
@@ -29,10 +29,16 @@ ROUNDS_PER_TABLE = 4
 MAX_TABLES = 25
 
 
+#: One match for about each token of the ASCII part of a text, taking the other characters before it along.
+PIECE = r"[^\x00-\x7F]*+(?:\x20?(?:[A-Za-z]{1,3}|[0-9]{1,3}|[^\sA-Za-z0-9\x80-\x{10FFFF}]{1,8})|\s{1,8})|[^\x00-\x7F]++"
+
+
 def token_estimate(text: Column) -> Column:
-    """Words of a text, counted by its spaces: enough for weights that are only compared."""
-    words = F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1
-    return F.when(F.length(text) > 0, words).otherwise(0).cast("long")
+    """About the tokens of a text under a byte-level vocabulary: short runs of ASCII letters,
+    digits or marks, and one token less than it has bytes for every other character. It
+    grows with the length of a text in any script, with or without spaces."""
+    pieces = F.length(F.regexp_replace(text, F.lit(PIECE), F.lit("x")))
+    return F.when(F.length(text) > 0, pieces + F.octet_length(text) - F.length(text)).otherwise(0).cast("long")
 
 
 def topic_of(text: Column) -> Column:
@@ -90,13 +96,15 @@ def draw_probabilities(fitted: DataFrame, keep: float) -> DataFrame:
     return fitted.withColumn("probability", F.least(F.lit(1.0), ratio * scale))
 
 
-def mix(docs: DataFrame, powers: Mapping[str, float] = FLATTENING, keep: float = KEEP, seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, powers: Mapping[str, float] = FLATTENING, keep: float = KEEP, seed: int = 0, tokens: str | None = None) -> DataFrame:
     """The drawn documents: columns of ``docs`` and ``probability``, which replaces a
     column of that name. ``docs`` has doc_id, text and every property in ``powers``;
-    ``topic`` is derived where it is missing."""
+    ``topic`` is derived where it is missing. ``tokens`` names a column with the documents'
+    token counts; without it, or where it is null, they are estimated from the text."""
     full = docs if "topic" in docs.columns else docs.withColumn("topic", topic_of(F.col("text")))
     names = list(powers)
-    weighed = full.select(*names, token_estimate(F.col("text")).alias("n_tokens"))
+    estimate = token_estimate(F.col("text"))
+    weighed = full.select(*names, (F.coalesce(F.col(tokens), estimate) if tokens else estimate).alias("n_tokens"))
     chances = draw_probabilities(rake(cell_weights(weighed, powers), names), keep).select(*names, "probability")
     same_cell = F.lit(True)
     for n in names:
