@@ -72,3 +72,15 @@ def test_given_token_counts_are_used(spark):
     chance = {r.source: r.probability for r in mixing.mix(docs, tokens="size").collect()}
     want = (900 / 100) ** 0.3
     assert abs(chance["short"] / chance["long"] - want) < 0.01
+
+
+def test_given_targets_are_met(spark):
+    rows = [(i, "a b", "abc"[i % 3], [None, "en"][i % 5 > 0], 10) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, size long")
+    languages = spark.createDataFrame([(None, 0.5), ("en", 0.5)], "value string, share double")
+    drawn = mixing.mix(docs, keep=0.3, tokens="size", targets={"source": {"a": 3, "b": 1, "nowhere": 6}, "lang": languages}).toPandas()
+    assert set(drawn.source) == {"a", "b"}
+    chance = drawn.groupby(["source", drawn.lang.isna()]).probability.first()
+    # 225 of the 200 documents of source a without language would be needed, so all are taken.
+    assert chance["a", True] == 1.0 and abs(chance["a", False] / chance["b", False] - 3) < 0.01
+    assert abs(len(drawn) / 2000 - 0.3) < 0.04

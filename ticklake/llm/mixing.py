@@ -8,7 +8,8 @@ others make up for it.
 
 Defined results: nulls in a property form a cell of their own; a null text has no tokens and
 can be drawn like others of its cell; repeated rows share one draw; targets for values that
-no document has are left out and the rest scaled up; an empty table gives no rows. A
+no document has are left out and the rest scaled up; where a property has given targets,
+documents whose value has none are not drawn; an empty table gives no rows. A
 table without any token is drawn with the plain ``keep`` share.
 """
 
@@ -18,10 +19,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 from ticklake.llm.files import written
 
-#: Target share of a value: its present share to this power, scaled to sum 1. Below 1, small sources and languages gain.
+#: Target share of a value where none is given: its present share to this power, scaled to sum 1. Below 1, small sources and languages gain.
 FLATTENING = {"source": 0.7, "lang": 0.7, "topic": 1.0}
 KEEP = 0.5
 TOLERANCE = 1e-4
@@ -47,14 +49,26 @@ def topic_of(text: Column) -> Column:
     return F.when(notice, "notices").when(F.contains(text, F.lit(" | ")), "tables").otherwise("prose")
 
 
-def cell_weights(docs: DataFrame, powers: Mapping[str, float]) -> DataFrame:
+def target_shares(docs: DataFrame, name: str, shares: Mapping | DataFrame) -> DataFrame:
+    """(_value, _share) with the positive shares given for a property, as a mapping or as a
+    table with the columns value and share."""
+    if not isinstance(shares, DataFrame):
+        schema = StructType().add("value", docs.schema[name].dataType).add("share", DoubleType())
+        shares = docs.sparkSession.createDataFrame([(value, float(share)) for value, share in shares.items()], schema)
+    return shares.groupBy(F.col("value").alias("_value")).agg(F.sum("share").cast("double").alias("_share")).where(F.col("_share") > 0)
+
+
+def cell_weights(docs: DataFrame, powers: Mapping[str, float], targets: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """One row for each cell: its tokens, and for each property its target share
-    ``target_<name>``."""
+    ``target_<name>``, from ``targets`` or else from the present shares."""
     names = list(powers)
     cells = docs.groupBy(*names).agg(F.sum("n_tokens").cast("double").alias("tokens"))
     cells = written(cells.where(F.col("tokens") > 0), "mixing-cells")
     for name, power in powers.items():
         shares = cells.groupBy(F.col(name).alias("_value")).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("_share"))
+        if targets and name in targets:
+            given = targets[name].withColumnRenamed("_value", "_given")
+            shares = shares.select("_value").join(given, F.col("_value").eqNullSafe(F.col("_given"))).drop("_given")
         total = shares.agg(F.sum("_share")).first()[0] or 1.0
         shares = shares.select("_value", (F.col("_share") / total).alias(f"target_{name}"))
         cells = cells.join(shares, F.col(name).eqNullSafe(F.col("_value"))).drop("_value")
@@ -96,16 +110,30 @@ def draw_probabilities(fitted: DataFrame, keep: float) -> DataFrame:
     return fitted.withColumn("probability", F.least(F.lit(1.0), ratio * scale))
 
 
-def mix(docs: DataFrame, powers: Mapping[str, float] = FLATTENING, keep: float = KEEP, seed: int = 0, tokens: str | None = None) -> DataFrame:
+def mix(
+    docs: DataFrame,
+    powers: Mapping[str, float] = FLATTENING,
+    keep: float = KEEP,
+    seed: int = 0,
+    tokens: str | None = None,
+    targets: Mapping[str, Mapping | DataFrame] | None = None,
+) -> DataFrame:
     """The drawn documents: columns of ``docs`` and ``probability``, which replaces a
     column of that name. ``docs`` has doc_id, text and every property in ``powers``;
     ``topic`` is derived where it is missing. ``tokens`` names a column with the documents'
-    token counts; without it, or where it is null, they are estimated from the text."""
+    token counts; without it, or where it is null, they are estimated from the text. ``targets`` has by
+    property the target shares of its values, as a mapping or as a table (value, share);
+    ``keep`` then is the share of the tokens of all documents that have a target."""
     full = docs if "topic" in docs.columns else docs.withColumn("topic", topic_of(F.col("text")))
     names = list(powers)
+    if unknown := set(targets or ()) - set(names):
+        raise ValueError(f"targets for properties that are not mixed: {sorted(unknown)}")
+    given = {name: target_shares(full, name, shares) for name, shares in (targets or {}).items()}
+    for name, shares in given.items():
+        full = full.alias("doc").join(shares.alias("given"), F.col(f"doc.{name}").eqNullSafe(F.col("given._value")), "left_semi")
     estimate = token_estimate(F.col("text"))
     weighed = full.select(*names, (F.coalesce(F.col(tokens), estimate) if tokens else estimate).alias("n_tokens"))
-    chances = draw_probabilities(rake(cell_weights(weighed, powers), names), keep).select(*names, "probability")
+    chances = draw_probabilities(rake(cell_weights(weighed, powers, given), names), keep).select(*names, "probability")
     same_cell = F.lit(True)
     for n in names:
         same_cell = same_cell & F.col(f"doc.{n}").eqNullSafe(F.col(f"cell.{n}"))
