@@ -74,3 +74,13 @@ def test_repeated_ids_and_empty_table(spark):
     frame = spark.createDataFrame([(1, "a@b.cc"), (1, "a@b.cc"), (None, "x")], "doc_id long, text string")
     assert sorted(r.n_email for r in pd.personal_data(frame).collect()) == [0, 1, 1]
     assert pd.personal_data(frame.where(F.lit(False))).count() == 0
+
+
+def test_context_finds_identifiers_in_groups(spark):
+    # Made-up numbers and addresses; the last card has a wrong digit.
+    valid = [n for n in map(str, range(4000000000000000, 4000000000000300)) if luhn(n)][:20]
+    spaced = lambda n: " ".join(n[i : i + 4] for i in range(0, 16, 4))
+    seeds = [f"card {spaced(n)} paid" for n in valid] + [f"please contact user{i}@example.org" for i in range(20)]
+    texts = ["paid with 4111 1111 1111 1112 today", "please contact 020 7946 0958 now", "please contact (555) 123 4567 now", "we sold 1200 450 times"]
+    got = run(spark, seeds + texts)
+    assert [got[len(seeds) + i].spans for i in range(4)] == ["id:10:29", "id:15:28", "id:15:29", ""]

@@ -1,8 +1,9 @@
 """Personal data in texts: fixed patterns first, then identifiers found by their context.
 
 The fixed patterns (email, IP address, payment card, phone number) give exact spans. They
-are also the seeds of a bootstrap over the whole corpus: every number-like string is an
-instance, and it is tied to two patterns, the word before it and its own shape. A pattern
+are also the seeds of a bootstrap over the whole corpus: they and every number-like string,
+in one piece or in groups of digits, are instances, each tied to two patterns, the word
+before it and its own shape. A pattern
 is trusted as far as its instances are known identifiers, an instance as far as its best
 pattern is; a few rounds spread that trust from the seeds. Instances that end above the
 threshold are reported too, as kind ``id``, for example card numbers with a wrong digit.
@@ -31,6 +32,8 @@ PATTERNS = {
 HINTS = {"email": r"@[A-Za-z0-9-]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
 #: Strings that may be identifiers: six digits or more, with at most one other mark between two.
 CANDIDATE = r"[0-9](?:[^0-9\s]?[0-9]){5,}+"
+#: The same in groups, with single spaces, hyphens and brackets between them.
+GROUPED = r"(?:\((?=[0-9]++\)))?[0-9](?:(?:-|\)?\x20?\(?)[0-9]){5,}+"
 SPANS = "array<struct<start:int,kind_no:int,kind:string,end:int,value:string>>"
 
 CONFIDENCE = 0.5
@@ -114,16 +117,20 @@ def personal_data(docs: DataFrame, confidence: float = CONFIDENCE) -> DataFrame:
     """Per document: the four counts, the digest of its base spans, and all spans."""
     text = F.coalesce(F.col("text"), F.lit(""))
 
-    def described(c: Column) -> Column:
+    def described(c: Column, seed: Column) -> Column:
         shape = F.concat_ws("/", F.regexp_replace(c["value"], "[0-9]+", "9"), F.length(_digits(c["value"])))
         before = F.regexp_extract(F.substr(text, F.greatest(c["start"] - 31, F.lit(1)), F.least(c["start"], F.lit(32)) ), r"(\S+)\s*$", 1)
         patterns = F.array(F.concat(F.lit("shape "), shape), F.concat(F.lit("after "), F.lower(before)))
-        seed = F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
+        # That emails often start a text says nothing about numbers that do.
+        patterns = F.when((c["kind"] == "email") & (before == ""), F.slice(patterns, 1, 1)).otherwise(patterns)
         return F.struct(c["start"].alias("start"), c["end"].alias("end"), c["value"].alias("value"), patterns.alias("patterns"), seed.alias("seed"))
 
     numbers = find(text, CANDIDATE, r"[0-9][^0-9\s]?[0-9][^0-9\s]?[0-9]", "id", len(PATTERNS))
-    found = docs.select("doc_id", "text", base_spans(text).alias("base"), numbers.alias("numbers"))
-    found = found.select("doc_id", "base", F.transform("numbers", described).alias("candidates"))
+    groups = F.filter(find(text, GROUPED, r"[0-9]\)?\x20\(?[0-9]", "id", len(PATTERNS)), lambda s: F.contains(s["value"], F.lit(" ")))
+    found = docs.select("doc_id", "text", base_spans(text).alias("base"), F.concat(numbers, groups).alias("numbers"))
+    known = lambda c: F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
+    instances = F.concat(F.transform("numbers", lambda c: described(c, known(c))), F.transform("base", lambda b: described(b, F.lit(True))))
+    found = found.select("doc_id", "base", instances.alias("candidates"))
     # Written once: the row number then names the same row in every later step.
     found = written(found.withColumn("row", F.monotonically_increasing_id()), "personal-data")
 
