@@ -34,3 +34,11 @@ def test_no_labels_and_no_rows(spark, model):
     assert la.identify(docs, la.fit_centroids(docs)).first().lang_pred == "und"
     assert la.identify(docs.where(F.lit(False)), model).count() == 0
     assert la.keep_identified(docs).columns == docs.columns
+
+
+def test_texts_for_learning_are_bounded_for_any_ids(spark):
+    rows = [(None, f"text {i}", "en") for i in range(300)] + [(7, f"text {i}", "de") for i in range(300)]
+    rows += [(8, "same", "fr")] * 300 + [(i, "few", "es") for i in range(3)] + [(9, None, "it"), (10, "none", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3)
+    chosen = {r["lang"]: r["count"] for r in la.chosen_texts(docs, 20).groupBy("lang").count().collect()}
+    assert chosen == {"en": 20, "de": 20, "fr": 20, "es": 3}

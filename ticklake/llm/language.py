@@ -18,14 +18,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.llm.files import in_arrow
 
 UNDETERMINED = "und"
 DIMENSIONS = 4096
-#: Labelled texts used for each language, about; a hash of the id picks them.
+#: Labelled texts used for each language at most; a hash of id and text picks them.
 TEXTS_PER_LANGUAGE = 400
 CENTROIDS = 4
 #: A text is rejected below this share of the similarity that nearly all labelled texts of its language reach.
@@ -99,14 +99,23 @@ def _clusters(vectors: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
     return centres
 
 
-def fit_centroids(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE, k: int = CENTROIDS) -> Centroids:
-    """Learn from ``text`` and non-null ``lang``. About ``per_language`` texts of each
-    language are used, chosen by a hash of ``doc_id``, so what the driver receives is
-    bounded by the number of languages."""
+def chosen_texts(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> DataFrame:
+    """(lang, text) of the ``per_language`` rows of each language with the least hashes of id
+    and text, or all where there are fewer; also where ids or whole rows repeat."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    totals = {r.lang: r.n for r in usable.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    share = F.create_map(*[F.lit(x) for lang, n in totals.items() for x in (lang, n)]) if totals else F.lit(None)
-    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), share[F.col("lang")]) < per_language) if totals else usable
+    usable = usable.select("lang", "text", F.xxhash64("doc_id", "text").alias("number"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("number"))
+    # Limits are found without texts, so only texts near the final choice are sorted.
+    least = usable.select("lang", "number").withColumn("place", place).where(F.col("place") <= per_language)
+    limits = [x for r in least.groupBy("lang").agg(F.max("number").alias("limit")).collect() for x in (r["lang"], r["limit"])]
+    if limits:
+        usable = usable.where(F.col("number") <= F.create_map(*map(F.lit, limits))[F.col("lang")])
+    return usable.withColumn("place", place).where(F.col("place") <= per_language).select("lang", "text")
+
+
+def fit_centroids(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE, k: int = CENTROIDS) -> Centroids:
+    """Learn from ``text`` and non-null ``lang``. At most ``per_language`` texts of each
+    language are used, so what the driver receives is bounded by the number of languages."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,7 +123,7 @@ def fit_centroids(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE, k
             kept = [(lang, c.astype("<f4").tobytes()) for lang, c in pairs if c is not None]
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in kept], t) for i, t in ((0, pa.string()), (1, pa.binary()))], ["lang", "counts"])
 
-    rows = sorted(map(tuple, in_arrow(chosen.select("lang", "text"), count, "lang string, counts binary").collect()))
+    rows = sorted(map(tuple, in_arrow(chosen_texts(labelled, per_language), count, "lang string, counts binary").collect()))
     if not rows:
         nothing = np.zeros((0, DIMENSIONS), np.float32)
         return Centroids([], nothing, np.zeros(0), np.ones(DIMENSIONS, np.float32))
@@ -123,7 +132,7 @@ def fit_centroids(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE, k
     model = Centroids([], counts[:0], np.zeros(0), idf)
     vectors, names = model.vectors(counts), np.array([lang for lang, _ in rows])
     centres, floors = [], []
-    for lang in sorted(totals.keys() & set(names)):
+    for lang in sorted({lang for lang, _ in rows}):
         own = vectors[names == lang]
         found = _clusters(own, k)
         centres.append(found)
