@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ticklake.llm import decontamination, language, mixing, similar_texts, unigram_counts, web_archives
+from ticklake.llm import decontamination, importance, language, mixing, repeated_lines, similar_texts, unigram_counts, web_archives, whitening
 from ticklake.llm import personal_data as personal
 from ticklake.llm import token_frames as frames
 from ticklake.sources.tables import read_table
@@ -60,3 +61,19 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     model = language.fit_centroids(docs.where(~language.held_out()))
     found = language.identify(docs, model)
     return found.select("doc_id", language.held_out().alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def shared_lines_removed(spark: SparkSession, base: str) -> DataFrame:
+    """What stays of every document once lines that many documents share are removed."""
+    kept = repeated_lines.without_repeated_lines(read_table(spark, base, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The first whitened components of every embedding."""
+    return whitening.whiten(read_table(spark, base, "embeddings"))
+
+
+def importance_sample(spark: SparkSession, base: str) -> DataFrame:
+    """A quarter of the documents, drawn by likeness to the benchmark texts."""
+    return importance.resample(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
