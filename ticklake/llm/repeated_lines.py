@@ -53,8 +53,10 @@ def _text() -> Column:
 
 def line_hashes(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """A 128-bit hash of the key of every line that is long enough, with its place."""
-    lines = F.split(_text(), "\n", -1)
-    placed = docs.select("doc_id", F.xxhash64(_text()).alias("text_hash"), F.size(lines).alias("n_lines"), F.posexplode(lines).alias("line", "value"))
+    # Taken from the text before its lines become rows, not once for each of them.
+    texts = docs.select("doc_id", F.xxhash64(_text()).alias("text_hash"), F.split(_text(), "\n", -1).alias("lines"))
+    texts = texts.select(*DOCUMENT, F.size("lines").alias("n_lines"), "lines")
+    placed = texts.select(*DOCUMENT, "n_lines", F.posexplode("lines").alias("line", "value"))
     placed = placed.withColumn("value", F.btrim("value", F.lit(SPACE))).where(F.length("value") >= min_chars)
     key = F.translate("value", UPPER, LOWER)
     # The constant in front changes the start value, so the two halves are independent.
