@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+import rules
 from ticklake import jobs
 from ticklake.functions.ids import split_entry_id
 from ticklake.functions.payload import with_tick_fields
@@ -94,6 +95,13 @@ def test_payload_rules(spark):
         '{"ticker": 7.50, %s}' % body: (None, "7.50"),
         '{"ticker": 1e5, %s}' % body: (None, "1e5"),
         '{"ticker": "A", "x": 1, "x": 2, "ticker": "B", %s}' % body: (None, "B"),
+        '{"ticker": 7, %s, "extra": {"ticker": 9}}' % body: (None, "7"),
+        '{"extra": [{"ticker": 9}], "ticker" : -0.0, %s}' % body: (None, "-0.0"),
+        '{"ticker": 7.0, %s} {"ticker": 8}' % body: (None, "7.0"),
+        '{"ticker": 7, "ticker": 8E+2, %s}' % body: (None, "8E+2"),
+        r'{"\u0074ic\u006Ber": 5, %s}' % body: (None, "5"),
+        r'{"a\\": "\\\"ticker\": 1 {", "ticker": 6, "b": "\"ticker\": 2", %s}' % body: (None, "6"),
+        '{"ticker": 3, "long": "%s", %s}' % (r"\"{\n" * 20_000, body): (None, "3"),
         '{"ticker": "A", %s} tail' % body: (None, "A"),
         "42junk": ("not_object", None),
         "NaN": ("bad_json", None),
@@ -101,6 +109,8 @@ def test_payload_rules(spark):
     frame = spark.createDataFrame([(k.encode(),) for k in cases], "value binary")
     got = {bytes(r.value).decode(): (r.reason, r.ticker) for r in with_tick_fields(frame, live=True).collect()}
     assert got == cases
+    restated = {k: rules.classify(k.encode(), live=True)[:2] for k in cases if k != "42junk"}
+    assert restated == {k: v for k, v in cases.items() if k in restated}
 
 
 def test_infinite_prices_and_long_keys(spark):

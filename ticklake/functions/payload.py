@@ -40,8 +40,9 @@ _FLOAT_TYPES = ("FLOAT", "DOUBLE")
 
 # A complete number, true, false or null at the start of a text; what follows is ignored.
 _LEADING_SCALAR = r"^[ \t\n\r]*(?:-?(?:0|[1-9][0-9]*+)|true|false|null)"
-# The last top-level-looking number named ticker, as written.
-_TICKER_NUMBER = r'(?s)^.*"ticker"[ \t\n\r]*:[ \t\n\r]*(-?[0-9][0-9.eE+-]*)'
+# The name ticker with its number, each letter plain or as an escape; any other string; a bracket.
+_TICKER_NAME = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in "ticker")
+_TICKER_TOKENS = rf'"{_TICKER_NAME}"[ \t\n\r]*+:[ \t\n\r]*+-?[0-9][0-9.eE+-]*+|"[^"]*+"|[{{}}\[\]]'
 
 
 def starts_with_json(text: Column) -> Column:
@@ -53,6 +54,24 @@ def _is_number(kind: Column) -> Column:
     return kind.isin(*_INTEGER_TYPES, *_FLOAT_TYPES) | kind.startswith("DECIMAL")
 
 
+def ticker_as_written(text: Column) -> Column:
+    """The number named ticker in the object that ``text`` starts with, in its own digits,
+    such as 7.50 or 1e5. Numbers of that name in nested or later objects don't count; of
+    several in the object itself the last does."""
+    # Without escaped quotes and backslashes, a string ends at the next quote.
+    tokens = F.regexp_extract_all(F.regexp_replace(text, r'\\["\\]', "??"), F.lit(_TICKER_TOKENS), F.lit(0))
+
+    def read(state: Column, token: Column) -> Column:
+        step = F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        # Depth 1 is inside the first object; once that ends, depth stays at -1.
+        depth = F.when((state["depth"] < 0) | (state["depth"] + step == 0), -1).otherwise(state["depth"] + step)
+        named = (state["depth"] == 1) & ~token.endswith('"') & (step == 0)
+        return F.struct(depth.alias("depth"), F.when(named, token).otherwise(state["found"]).alias("found"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit(None).cast("string").alias("found"))
+    return F.aggregate(tokens, start, read, lambda state: F.regexp_extract(state["found"], r"([0-9.eE+-]+)$", 1))
+
+
 def with_tick_fields(df: DataFrame, value: str = "value", live: bool = False) -> DataFrame:
     """Add ``reason`` (null when accepted) and the four decoded tick fields to ``df``.
 
@@ -101,7 +120,7 @@ def with_tick_fields(df: DataFrame, value: str = "value", live: bool = False) ->
             "ticker": F.when(
                 # A number keeps the digits it was written with, such as 7.50 or 1e5.
                 _is_number(kind["ticker"]),
-                F.regexp_extract(text, _TICKER_NUMBER, 1),
+                ticker_as_written(text),
             ).when(~is_null["ticker"] & ok["ticker"], F.variant_get(doc, "$.ticker", "string")),
             "price": F.when(~is_null["price"] & ok["price"], F.variant_get(doc, "$.price", "double")),
             "volume": F.when(~is_null["volume"] & ok["volume"], volume_int),
