@@ -52,14 +52,15 @@ def test_a_retry_counts_each_row_once(spark, scratch):
     land(spark, f"{scratch}/in", tick(), "{", tick())
     wire = spark.read.parquet(f"{scratch}/in").withColumn("processed_at", F.lit("2026-03-03 00:00:01").cast("timestamp"))
     wire = wire.select("topic", "partition", "offset", "value", "processed_at")
+    wire = consumers.live_entries(consumers.classify_batch(wire))
     sinks, failures = sinks_in(scratch), [OSError("made up")]
 
-    def table_write(rows, batch_id):
+    def table_write(rows, batch_id, count):
         consumers.overwrite_batch(rows, sinks.table, batch_id)
         if failures:
             raise failures.pop()
 
-    handle = consumers._batch_writer(sinks, consumers.live_entries, consumers.LOG_COLUMNS, table_write, (1,), lambda s: None, True)
+    handle = consumers._batch_writer(sinks, consumers.LOG_COLUMNS, table_write, (1,), lambda s: None)
     handle(wire, 0)
     first = sorted(r.entry_id for r in spark.read.parquet(sinks.table).collect())
     handle(wire, 0)

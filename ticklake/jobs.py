@@ -11,6 +11,7 @@ from __future__ import annotations
 import dataclasses
 import functools
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from ticklake.operators import logs, offsets, reads, receipts, records, retentio
 from ticklake.session import configure, materialize, scratch_path
 from ticklake.sources import tables
 from ticklake.sources.topic import TopicSource, write_messages
-from ticklake.streaming import consumers, store_sync, views
+from ticklake.streaming import consumers, merged_log, store_sync, views
 from ticklake.functions.timefmt import epoch_to_live_text
 
 # Default parameters: the busiest symbol, a snapshot id and a moment inside the feed's week.
@@ -37,6 +38,7 @@ TRIM_MAX_LEN = 1_000_000
 MAX_AGE_S = 86_400
 TTL_S = 86_400
 REPLAY_PARTITION = 3
+LIVE_ENTRY = ["partition", "offset", "stream_key", "entry_id", "price", "volume", "created_at"]
 
 
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
@@ -611,14 +613,11 @@ def _landed_in_parts(wire: DataFrame, dest: str, max_offsets: int) -> TopicSourc
     return TopicSource(path=dest)
 
 
-def live_path_to_viewers(spark: SparkSession, base: str, out: str | None = None, max_offsets: int = 50_000) -> DataFrame:
-    """The whole live path: the live consumer appends ticks to the logs while a tail
-    delivers every new entry to its viewers. Returns what was delivered.
-
-    Each micro-batch of the consumer takes at most ``max_offsets`` records.
-    """
-    configure(spark)
-    dest = _out(spark, out, "live-path")
+def _follow_live_path(
+    spark: SparkSession, base: str, dest: str, max_offsets: int, meanwhile: Callable[[consumers.Sinks], None] = lambda sinks: None
+) -> consumers.Sinks:
+    """Run the live consumer over the topic while a tail delivers every new log entry to
+    ``dest/frames``, and call ``meanwhile`` again and again as they run."""
     sinks = _consumer_sinks(dest)
     src = _landed_in_parts(_topic(spark, base), f"{dest}/landing", max_offsets)
     consumers.create_log(spark, sinks.table)
@@ -627,12 +626,36 @@ def live_path_to_viewers(spark: SparkSession, base: str, out: str | None = None,
         spark, src, sinks, f"{dest}/_checkpoint", trigger=None, starting="earliest", max_files_per_trigger=1
     )
     try:
-        consumer.awaitTermination()
+        while not consumer.awaitTermination(1):
+            meanwhile(sinks)
         tail.processAllAvailable()
     finally:
+        consumer.stop()
         tail.stop()
-    delivered = spark.read.schema(views.FRAMES_SCHEMA).parquet(f"{dest}/frames")
-    return delivered.drop("frame")
+    return sinks
+
+
+def live_path_to_viewers(spark: SparkSession, base: str, out: str | None = None, max_offsets: int = 50_000) -> DataFrame:
+    """The whole live path: the live consumer appends ticks to the logs while a tail
+    delivers every new entry to its viewers. Returns what was delivered.
+
+    Each micro-batch of the consumer takes at most ``max_offsets`` records.
+    """
+    configure(spark)
+    dest = _out(spark, out, "live-path")
+    _follow_live_path(spark, base, dest, max_offsets)
+    return spark.read.schema(views.FRAMES_SCHEMA).parquet(f"{dest}/frames").select(*LIVE_ENTRY)
+
+
+def log_compaction(spark: SparkSession, base: str, out: str | None = None, max_offsets: int = 20_000) -> DataFrame:
+    """The live log as readers find it after its small batches were merged, again and again,
+    while the consumer wrote it and a tail followed it."""
+    configure(spark)
+    dest = _out(spark, out, "merged-log")
+    sinks = _follow_live_path(spark, base, dest, max_offsets, lambda sinks: consumers.merge_log(spark, sinks))
+    consumers.merge_log(spark, sinks)
+    merged_log.remove_replaced(spark, sinks.table, views.delivered_through(spark, f"{dest}/frames"))
+    return consumers.read_log(spark, sinks.table).select(*LIVE_ENTRY)
 
 
 def live_source_batches(spark: SparkSession, base: str, out: str | None = None, max_offsets: int = 1000) -> DataFrame:
