@@ -1,5 +1,7 @@
 import hashlib
+import random
 import re
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -84,3 +86,62 @@ def test_context_finds_identifiers_in_groups(spark):
     texts = ["paid with 4111 1111 1111 1112 today", "please contact 020 7946 0958 now", "please contact (555) 123 4567 now", "we sold 1200 450 times"]
     got = run(spark, seeds + texts)
     assert [got[len(seeds) + i].spans for i in range(4)] == ["id:10:29", "id:15:28", "id:15:29", ""]
+
+
+def test_a_text_of_many_addresses_takes_time_in_proportion(spark):
+    # Made-up addresses.
+    text = " ".join(f"10.{i // 65536 % 256}.{i // 256 % 256}.{i % 256}" for i in range(100_000))
+    started = time.monotonic()
+    got = run(spark, [text, text + " +1 (017) 555-7713"])
+    assert (got[0].n_ip, got[1].n_ip, got[1].n_phone) == (100_000, 100_000, 1)
+    assert time.monotonic() - started < 60
+
+
+def planted(generator):
+    """Made-up texts with made-up identifiers: (text, places of identifiers)."""
+    words = [f"{a}{b}{c}" for a in "bdfgklm" for b in "aeiou" for c in ("n", "rt", "ss", "l")]
+    digit, letter = lambda n: "".join(generator.choices("0123456789", k=n)), lambda n: "".join(generator.choices("abcdefghijkmnopqrstuvwxyz", k=n))
+    secret = lambda: "".join(generator.choices("0123456789abcdef", k=40))
+
+    def card():
+        """One in five is mistyped and fails the checksum."""
+        start = "4000" + digit(11)
+        last = next(d for d in "0123456789" if luhn(start + d))
+        return start + (last if generator.random() < 0.8 else str((int(last) + 1) % 10))
+
+    kinds = [
+        lambda: ('token = "', secret(), '"'),
+        lambda: ('token = "', letter(4) + digit(4), '"'),
+        lambda: ("api key: ", "AK" + "".join(generator.choices("ABCDEFGH0123456789", k=22)), "."),
+        lambda: ("api key: ", f"{letter(3)}-{digit(3)}-{letter(3)}", "."),
+        lambda: ("card number ", card(), " "),
+        lambda: ("login ", generator.choice([f"{letter(5)}{digit(3)}@example.org", f"{letter(6)}_{digit(3)}"]), " "),
+    ]
+    harmless = [lambda: f"in {generator.randrange(1900, 2030)}", lambda: f"part {digit(7)} fits", lambda: f"on 2024-0{generator.randrange(1, 9)}-1{digit(1)}", lambda: f"version {digit(1)}.{digit(2)}.{digit(2)}"]
+    for _ in range(400):
+        text, places = "", []
+        for _ in range(6):
+            text += " ".join(generator.choices(words, k=8)) + " "
+            if generator.random() < 0.3:
+                before, value, after = generator.choice(kinds)()
+                text += before
+                places.append((len(text), len(text) + len(value)))
+                text += value + after
+            elif generator.random() < 0.3:
+                text += generator.choice(harmless)() + " "
+        yield text, places
+
+
+def test_recall_and_precision_on_planted_identifiers(spark):
+    cases = list(planted(random.Random(3)))
+    got = run(spark, [text for text, _ in cases])
+    found = right = 0
+    for i, (_, places) in enumerate(cases):
+        spans = [tuple(map(int, s.split(":")[1:])) for s in got[i].spans.split(",") if s]
+        covers = lambda span, place: span[0] <= place[0] and place[1] <= span[1]
+        found += sum(any(covers(s, p) for s in spans) for p in places)
+        right += sum(any(s[0] < p[1] and p[0] < s[1] for p in places) for s in spans)
+    planted_count, reported = sum(len(p) for _, p in cases), sum(r.spans.count(",") + 1 for r in got.values() if r.spans)
+    print(f"found {found} of {planted_count}, {right} of {reported} reported are right")
+    assert found >= 0.9 * planted_count, (found, planted_count)
+    assert right >= 0.9 * reported, (right, reported)

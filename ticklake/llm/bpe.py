@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-WORDS_KEPT = 700_000
+from ticklake.llm.remembered import Remembered
 
 
 def _printable_bytes() -> dict[int, str]:
@@ -25,7 +25,7 @@ def _printable_bytes() -> dict[int, str]:
     return {b: chr(b) for b in kept} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
-class _Words(dict):
+class _Words(Remembered):
     """Ids, as little-endian 32-bit integers, of a word after ``lead`` (a space, or nothing
     at the start of a text or line); None where it cannot be encoded apart from its
     neighbours."""
@@ -59,12 +59,11 @@ class _Words(dict):
         """A single punctuation mark or line break; kept apart from words."""
         key = (mark,)
         if key not in self:
-            self[key] = self._piece(mark)
+            return self.remember(key, self._piece(mark))
         return self[key]
 
     def __missing__(self, word: str) -> bytes | None:
-        self[word] = found = self._encoded(word)
-        return found
+        return self.remember(word, self._encoded(word))
 
 
 class TextEncoder:
@@ -75,9 +74,6 @@ class TextEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        for words in (self.starts, self.words):
-            if len(words) > WORDS_KEPT:
-                words.clear()
         first, *rest = text.split(" ")
         ids = [self.starts[first] if first else b"", *map(self.words.__getitem__, rest)]
         if None in ids:

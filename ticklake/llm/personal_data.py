@@ -1,21 +1,25 @@
 """Personal data in texts: fixed patterns first, then identifiers found by their context.
 
 The fixed patterns (email, IP address, payment card, phone number) give exact spans. They
-are also the seeds of a bootstrap over the whole corpus: they and every number-like string,
-in one piece or in groups of digits, are instances, each tied to two patterns, the word
-before it and its own shape. A pattern
-is trusted as far as its instances are known identifiers, an instance as far as its best
-pattern is; a few rounds spread that trust from the seeds. Instances that end above the
-threshold are reported too, as kind ``id``, for example card numbers with a wrong digit.
-
-All of it is DataFrame work; only candidates are shuffled, never texts. Defined results: a
-null text counts as empty and has no spans; repeated rows and repeated or null ids keep a
-row each; extra columns are ignored; an empty table gives no rows.
+are also seeds of a bootstrap over the whole corpus, together with random-looking strings,
+as keys and tokens are. Every string with a digit that is no short number, in one piece or
+in groups of digits, is an instance and tied to two patterns: the word and marks before it,
+and its own shape. A pattern is trusted as far as its instances are known identifiers, an
+instance as far as its best pattern is; a few rounds spread that trust from the seeds.
+Instances that end above the threshold are reported too, as kind ``id``: a card number with
+a wrong digit, say, or a short password where others have long tokens.
+
+All of it is DataFrame work. Texts are searched in one pass and never shuffled; a match
+becomes a row of its own, and windows over one document's matches turn the gaps between
+them into positions and find overlaps, so time grows with the number of matches.
+
+Defined results: a null text counts as empty and has no spans; repeated rows and repeated
+or null ids keep a row each; extra columns are ignored; an empty table gives no rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.llm.files import written
@@ -30,38 +34,21 @@ PATTERNS = {
 }
 #: A short test that every text with a match passes; it spares most texts the full search.
 HINTS = {"email": r"@[A-Za-z0-9-]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
-#: Strings that may be identifiers: six digits or more, with at most one other mark between two.
-CANDIDATE = r"[0-9](?:[^0-9\s]?[0-9]){5,}+"
-#: The same in groups, with single spaces, hyphens and brackets between them.
+#: Strings that may be identifiers: six letters or digits or more, a digit among the first
+#: few parts, and at most one other mark between two.
+INSTANCE = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+(?:[^\sA-Za-z0-9=][A-Za-z]*+){0,3}+[0-9])[A-Za-z0-9](?:[^\sA-Za-z0-9=]?[A-Za-z0-9]){5,}+"
+#: Digits in groups, with single spaces, hyphens and brackets between them.
 GROUPED = r"(?:\((?=[0-9]++\)))?[0-9](?:(?:-|\)?\x20?\(?)[0-9]){5,}+"
-SPANS = "array<struct<start:int,kind_no:int,kind:string,end:int,value:string>>"
+#: Keys and tokens, unlike words and numbers, switch between letters and digits again and again.
+RANDOM = r"^(?=.{20})(?:[A-Za-z]+[0-9]+|[0-9]+[A-Za-z]+){4}"
 
 CONFIDENCE = 0.5
 #: Unseen instances count this much more in a pattern's trust than they are, so rare patterns start low.
 PRIOR = 1.0
 ROUNDS = 3
-
-
-def _bound(value: Column, body) -> Column:
-    return F.transform(F.array(value), body)[0]
-
-
-def find(text: Column, pattern: str, hint: str, kind: str, kind_no: int) -> Column:
-    """Leftmost non-overlapping matches as ``SPANS``, in code points, end exclusive."""
-    parts = F.struct(F.split(text, pattern, -1).alias("between"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
-    nothing = F.array().cast(SPANS)
-
-    def spans(p: Column) -> Column:
-        def add(state: Column, i: Column) -> Column:
-            start = state["at"] + F.length(p["between"][i])
-            end = start + F.length(p["found"][i])
-            span = F.struct(start.alias("start"), F.lit(kind_no).alias("kind_no"), F.lit(kind).alias("kind"), end.alias("end"), p["found"][i].alias("value"))
-            return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
-
-        places = F.when(F.size(p["found"]) > 0, F.sequence(F.lit(0), F.size(p["found"]) - 1)).otherwise(F.array().cast("array<int>"))
-        return F.aggregate(places, F.struct(F.lit(0).alias("at"), nothing.alias("spans")), add, lambda s: s["spans"])
-
-    return F.when(F.rlike(text, F.lit(hint)), _bound(parts, spans)).otherwise(nothing)
+#: How far before a value its context reaches, and how much of a long value is compared as it is.
+CONTEXT_CHARS = 32
+VALUE_CHARS = 64
 
 
 def _digits(value: Column) -> Column:
@@ -77,21 +64,62 @@ def passes_luhn(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add) % 10 == 0
 
 
-def _valid(span: Column) -> Column:
-    part = "0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9]?)"
-    digits = _digits(span["value"])
+def _valid(value: Column, kind: str) -> Column:
+    digits = _digits(value)
     n = F.length(digits)
-    return (
-        F.when(span["kind"] == "ip", F.rlike(span["value"], F.lit(rf"^{part}(?:\.{part}){{3}}$")))
-        .when(span["kind"] == "card", F.when(n.between(14, 19), passes_luhn(digits)).otherwise(False))
-        .when(span["kind"] == "phone", n.between(10, 15))
-        .otherwise(True)
-    )
-
+    if kind == "ip":
+        part = "0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9]?)"
+        return F.rlike(value, F.lit(rf"^{part}(?:\.{part}){{3}}$"))
+    if kind == "card":
+        return F.when(n.between(14, 19), passes_luhn(digits)).otherwise(False)
+    if kind == "phone":
+        return n.between(10, 15)
+    return F.contains(value, F.lit(" ")) if kind == "grouped" else F.lit(True)
+
+
+def _patterns(value: Column, between: Column, kind: str) -> Column:
+    """The two patterns of a match: its shape, and what stands before it."""
+    shape = F.regexp_replace(F.left(value, F.lit(VALUE_CHARS)), "[A-Za-z]++[0-9][A-Za-z0-9]*+|[0-9]++[A-Za-z][A-Za-z0-9]*+", "x")
+    shape = F.concat(F.lit("shape "), F.regexp_replace(shape, "[0-9]+", "9"), F.lit("/"), F.length(F.regexp_replace(value, "[^A-Za-z0-9]", "")))
+    before = F.lower(F.regexp_replace(F.regexp_extract(F.right(between, F.lit(CONTEXT_CHARS)), r"([\p{L}\p{N}]++[^\p{L}\p{N}]*+|[^\p{L}\p{N}]++)$", 1), r"\s+", ""))
+    patterns = F.array(shape, F.concat(F.lit("after "), before))
+    # That emails often start a text says nothing about numbers that do.
+    return F.when(before == "", F.slice(patterns, 1, 1)).otherwise(patterns) if kind == "email" else patterns
+
+
+def matches(text: Column, pattern: str, hint: str, kind: str, kind_no: int) -> Column:
+    """Leftmost non-overlapping matches in order, each with its distance from the one before."""
+    parts = F.struct(F.split(text, pattern, -1).alias("between"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
 
-def base_spans(text: Column) -> Column:
-    found = [find(text, PATTERNS[kind], HINTS[kind], kind, i) for i, kind in enumerate(PATTERNS)]
-    return F.array_sort(F.filter(F.concat(*found), _valid))
+    def described(parts: Column) -> Column:
+        def match(value: Column, i: Column) -> Column:
+            between = parts["between"][i]
+            name = F.when(F.length(value) <= VALUE_CHARS, value).otherwise(F.sha2(value, 256))
+            return F.struct(
+                F.lit(kind_no).alias("kind_no"), i.alias("i"), F.length(between).alias("gap"), F.length(value).alias("size"),
+                _valid(value, kind).alias("valid"), F.rlike(value, F.lit(RANDOM)).alias("random"), name.alias("value"), _patterns(value, between, kind).alias("patterns"),
+            )
+
+        return F.transform(parts["found"], match)
+
+    # A one-element array binds the search result, which is used at every match.
+    return F.when(F.rlike(text, F.lit(hint)), F.flatten(F.transform(F.array(parts), described)))
+
+
+def placed(found: DataFrame) -> DataFrame:
+    """Every valid match of ``found`` (row, matches) with ``start``, ``end`` and ``base``,
+    null where an instance overlaps a fixed pattern's match."""
+    each = found.select("row", F.inline("matches")).repartition("row")
+    so_far = Window.partitionBy("row", "kind_no").orderBy("i")
+    each = each.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(so_far)).where("valid")
+    each = each.withColumn("start", F.col("end") - F.col("size")).withColumn("base", F.col("kind_no") < len(PATTERNS))
+    earlier = Window.partitionBy("row").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
+    later = Window.partitionBy("row").orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, 0)
+    before, after = F.max(F.when(F.col("base"), F.col("end"))).over(earlier), F.min(F.when(F.col("base"), F.col("start"))).over(later)
+    each = each.withColumns({"before": before, "after": after})
+    overlaps = F.coalesce(F.col("before") > F.col("start"), F.lit(False)) | F.coalesce(F.col("after") < F.col("end"), F.lit(False))
+    base = F.when(F.col("base"), True).when(~overlaps, False)
+    return each.select("row", "start", "end", "kind_no", "value", "patterns", "random", base.alias("base"))
 
 
 def listed(spans: Column) -> Column:
@@ -116,32 +144,26 @@ def trusted_patterns(candidates: DataFrame, rounds: int = ROUNDS) -> DataFrame:
 def personal_data(docs: DataFrame, confidence: float = CONFIDENCE) -> DataFrame:
     """Per document: the four counts, the digest of its base spans, and all spans."""
     text = F.coalesce(F.col("text"), F.lit(""))
-
-    def described(c: Column, seed: Column) -> Column:
-        shape = F.concat_ws("/", F.regexp_replace(c["value"], "[0-9]+", "9"), F.length(_digits(c["value"])))
-        before = F.regexp_extract(F.substr(text, F.greatest(c["start"] - 31, F.lit(1)), F.least(c["start"], F.lit(32)) ), r"(\S+)\s*$", 1)
-        patterns = F.array(F.concat(F.lit("shape "), shape), F.concat(F.lit("after "), F.lower(before)))
-        # That emails often start a text says nothing about numbers that do.
-        patterns = F.when((c["kind"] == "email") & (before == ""), F.slice(patterns, 1, 1)).otherwise(patterns)
-        return F.struct(c["start"].alias("start"), c["end"].alias("end"), c["value"].alias("value"), patterns.alias("patterns"), seed.alias("seed"))
-
-    numbers = find(text, CANDIDATE, r"[0-9][^0-9\s]?[0-9][^0-9\s]?[0-9]", "id", len(PATTERNS))
-    groups = F.filter(find(text, GROUPED, r"[0-9]\)?\x20\(?[0-9]", "id", len(PATTERNS)), lambda s: F.contains(s["value"], F.lit(" ")))
-    found = docs.select("doc_id", "text", base_spans(text).alias("base"), F.concat(numbers, groups).alias("numbers"))
-    known = lambda c: F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
-    instances = F.concat(F.transform("numbers", lambda c: described(c, known(c))), F.transform("base", lambda b: described(b, F.lit(True))))
-    found = found.select("doc_id", "base", instances.alias("candidates"))
+    searches = [(pattern, HINTS[kind], kind) for kind, pattern in PATTERNS.items()]
+    searches += [(INSTANCE, "[0-9]", "instance"), (GROUPED, r"[0-9]\)?\x20\(?[0-9]", "grouped")]
+    found = F.array_compact(F.array(*[matches(text, *search, i) for i, search in enumerate(searches)]))
     # Written once: the row number then names the same row in every later step.
-    found = written(found.withColumn("row", F.monotonically_increasing_id()), "personal-data")
-
-    candidates = found.select("row", F.inline("candidates"))
-    patterns = trusted_patterns(candidates).where(F.col("confidence") >= confidence)
-    unseen = candidates.where(~F.col("seed")).withColumn("pattern", F.explode("patterns")).join(patterns, "pattern")
-    span = F.struct("start", F.lit(len(PATTERNS)).alias("kind_no"), F.lit("id").alias("kind"), "end", "value")
-    more = unseen.groupBy("row").agg(F.collect_set(span).cast(SPANS).alias("more"))
-
-    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    every = F.when(F.col("more").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", "more")))
-    return found.select("row", "doc_id", "base").join(more, "row", "left").select(
-        "doc_id", *[count(kind) for kind in PATTERNS], F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(every).alias("spans")
-    )
+    found = written(docs.select("doc_id", F.flatten(found).alias("matches"), F.monotonically_increasing_id().alias("row")), "matches")
+    spans = written(placed(found), "personal-data")
+
+    seed = F.coalesce("base", F.lit(True)) | F.col("random")
+    patterns = trusted_patterns(spans.select("value", seed.alias("seed"), "patterns")).where(F.col("confidence") >= confidence)
+    span = ["row", "start", "end", "kind_no"]
+    others = spans.where(~F.col("base"))
+    trusted = others.select(*span, F.explode("patterns").alias("pattern")).join(patterns, "pattern", "left_semi")
+    more = trusted.unionByName(others.where("random").select(*span, F.lit("").alias("pattern"))).select(*span).distinct()
+
+    kinds = F.array(*[F.lit(kind) for kind in [*PATTERNS, "id", "id"]])
+    every = spans.where("base").select(*span).unionByName(more)
+    every = every.withColumn("span", F.struct("start", "kind_no", kinds[F.col("kind_no")].alias("kind"), "end"))
+    every = every.groupBy("row").agg(F.array_sort(F.collect_list("span")).alias("spans"))
+    every = found.select("row", "doc_id").join(every, "row", "left").withColumn("spans", F.coalesce("spans", F.array()))
+
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("spans", lambda s: s["kind_no"] < len(PATTERNS))
+    return every.select("doc_id", *[count(kind) for kind in PATTERNS], F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

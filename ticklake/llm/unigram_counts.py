@@ -20,14 +20,14 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 from ticklake.llm.files import in_arrow
+from ticklake.llm.remembered import Remembered
 
-WORDS_KEPT = 1_000_000
 #: How far an unknown character scores below the worst piece.
 UNKNOWN_PENALTY = 10.0
 SPACE = "▁"
 
 
-class PieceCounter(dict):
+class PieceCounter(Remembered):
     """Number of tokens of each word seen so far; a missing word is counted on first use.
 
     ``pieces`` are (piece, score) pairs. A character that no piece covers costs one token
@@ -63,14 +63,11 @@ class PieceCounter(dict):
                 cost = len(text[end - 1].encode()) if self.byte_fallback else 1
                 pieces = count[end - 1] + (0 if fused else cost)
             score[end], count[end], ends_unknown[end] = best, pieces, unknown
-        self[word] = count[n]
-        return count[n]
+        return self.remember(word, count[n])
 
     def tokens(self, text: str | None) -> int:
         if not text:
             return 0
-        if len(self) > WORDS_KEPT:
-            self.clear()
         words = text.replace(SPACE, " ").split(" ")
         if not words[0]:
             words = words[1:]
