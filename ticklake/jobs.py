@@ -22,7 +22,7 @@ from ticklake.operators import logs, offsets, reads, receipts, records, retentio
 from ticklake.session import configure, materialize, scratch_path
 from ticklake.sources import tables
 from ticklake.sources.topic import TopicSource, write_messages
-from ticklake.streaming import consumers, merged_log, store_sync, views
+from ticklake.streaming import consumers, merged_log, store_sync, summaries, views
 from ticklake.functions.timefmt import epoch_to_live_text
 
 # Default parameters: the busiest symbol, a snapshot id and a moment inside the feed's week.
@@ -716,6 +716,31 @@ def stream_sizes_live(spark: SparkSession, base: str, out: str | None = None) ->
     return views.current_sizes(spark, f"{dest}/updates")
 
 
+def _summaries(spark: SparkSession, base: str, dest: str, **options) -> DataFrame:
+    query = summaries.start_summaries(
+        spark, f"{base}/log_entries.parquet*", f"{dest}/summaries", f"{dest}/_checkpoint", base_path=base, trigger=None, **options
+    )
+    query.awaitTermination()
+    return summaries.read_summaries(spark, f"{dest}/summaries")
+
+
+def log_delay_report(spark: SparkSession, base: str, since: str | None = None, until: str | None = None, out: str | None = None) -> DataFrame:
+    """How late ticks reached the logs between two full hours (by default always): per log
+    and day, per log, per day and over all, from hourly summaries kept by a stream."""
+    configure(spark)
+    hours = _summaries(spark, base, _out(spark, out, "log-delays"))
+    return summaries.delay_report(hours, *[retention.epoch_ms(moment) if moment else None for moment in (since, until)])
+
+
+def live_log_expiry(spark: SparkSession, base: str, ttl_s: float = TTL_S, as_of: str | None = None, out: str | None = None) -> DataFrame:
+    """Every life of every ticker log, and when it expired if it has by ``as_of`` (by
+    default the latest arrival), from summaries kept by a stream."""
+    configure(spark)
+    ttl_ms, as_of_ms = int(ttl_s * 1000), retention.epoch_ms(as_of) if as_of else None
+    spans = _summaries(spark, base, _out(spark, out, "log-lives"), until_ms=as_of_ms, width_ms=max(1, min(ttl_ms, summaries.HOUR_MS)))
+    return summaries.lives(spans, ttl_ms, as_of_ms).select("stream_key", "life", "first_ms", "last_ms", "entries", "expired_ms")
+
+
 def keyed_store_sync(spark: SparkSession, base: str, ttl_s: int = 86_400) -> DataFrame:
     """The commands the live consumer sends to the keyed stream store for every accepted
     tick: per key, appends in offset order and the expiry reset, grouped into pipelines.
