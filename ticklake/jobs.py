@@ -205,7 +205,7 @@ def count_batches(spark: SparkSession, base: str, size: int = 50) -> DataFrame:
 
 def consumer_lag(spark: SparkSession, base: str) -> DataFrame:
     """Per consumer group and partition: committed position, partition end and records not yet read."""
-    positions = materialize(_topic(spark, base).select("partition", "offset").distinct())
+    positions = materialize(_topic(spark, base).select("topic", "partition", "offset").distinct())
     return offsets.consumer_lag(positions, tables.group_commits(spark, base))
 
 

@@ -24,7 +24,7 @@ def consumer_lag(positions: DataFrame, commits: DataFrame) -> DataFrame:
     """Committed position, end of partition and records not yet consumed, per group and
     partition.
 
-    ``positions`` holds the topic's distinct (partition, offset) pairs. Records and
+    ``positions`` holds distinct (topic, partition, offset) positions. Records and
     committed positions are counted in one ordered sweep, however many groups there are.
     """
     latest = latest_commits(commits)
