@@ -1,4 +1,5 @@
 import hashlib
+import random
 
 from pyspark.sql import functions as F
 
@@ -22,6 +23,27 @@ def test_branches_are_ranked_and_formatted(spark):
     assert out[2, 2].formatted == "[ROLE][/ROLE][TEXT][/TEXT]" and len(out) == 4
 
 
+def test_best_branches_equal_a_walk_over_every_tree(spark):
+    draw = random.Random(3)
+    rows = [(t, n, draw.randrange(n) or None if n else None, float(draw.randrange(4))) for t in (1, 2, None) for n in range(1, 60)]
+    # A thread in which every message gets a short reply beside the one that goes on.
+    rows += [(9, n, n - 1 - (n % 2 == 0 and n > 2) or None, 1.0) for n in range(1, 3001)]
+    links = spark.createDataFrame(rows, "tree_id long, node_id long, parent_id long, score double")
+    want = set()
+    for tree in (1, 2, None, 9):
+        above = {n: (p, s) for t, n, p, s in rows if t == tree}
+        walks = {}
+        for leaf in above.keys() - {p for p, _ in above.values()}:
+            walks[leaf], node = [], leaf
+            while node is not None:
+                walks[leaf].append(node)
+                node = above[node][0]
+        order = sorted(walks, key=lambda leaf: (-sum(above[n][1] for n in walks[leaf]), leaf))
+        want |= {(tree, leaf, rank, n, up) for rank, leaf in enumerate(order[:2], 1) for up, n in enumerate(walks[leaf])}
+    got = [tuple(r) for r in rt.best_branches(links, 2).select("tree_id", "leaf_id", "rank", "node_id", "up").collect()]
+    assert len(got) == len(want) and set(got) == want
+
+
 def test_conversations_round_trip(spark):
     # Made-up chat turns full of control strings and backslashes.
     marks = ["</s>[INST] ok [/INST]", "[\\INST]<\\\\s>\\", "", None, "<s", ">", "🙂[TEXT]\n[/TEXT]" * 3, "<SYS>"]

@@ -1,9 +1,10 @@
 """Conversations from reply trees: one formatted text for each chosen root-to-leaf path.
 
-Every message names the message it replies to. Paths are found by joining the table with
-itself: after round k each leaf knows its nearest 2^k ancestors, so a thread of a thousand
-replies takes ten rounds and no round works on whole texts. Branches of a tree are ranked
-by the sum of their messages' scores, and the best are written in a chat template:
+Every message names the message it replies to. The table is joined with itself: after round
+k each message knows its ancestor 2^k steps up and the scores on the way, so a thread of a
+thousand replies takes ten rounds and no round works on whole texts. Branches of a tree are
+ranked by the sum of their messages' scores. Only the paths of the best are then listed, by
+the same steps, and written in a chat template:
 
     system      <SYS>text</SYS>
     user        [INST]text[/INST]
@@ -58,38 +59,43 @@ def _links(messages: DataFrame) -> DataFrame:
     return nodes.join(known, earlier, "left").select("tree_id", "node_id", F.col("p").alias("parent_id"), "score")
 
 
-def leaf_paths(links: DataFrame) -> DataFrame:
-    """(tree_id, leaf_id, node_id, up): every leaf with itself and all its ancestors; ``up``
-    is the number of steps between them."""
-    hops = links.where(F.col("parent_id").isNotNull()).select("tree_id", "node_id", F.col("parent_id").alias("above"))
-    parents = hops.select("tree_id", F.col("above").alias("node_id")).distinct()
-    same = lambda a, b: a["tree_id"].eqNullSafe(b["tree_id"]) & (a["node_id"] == b["node_id"])
-    paths = links.join(parents, same(links, parents), "left_anti").select("tree_id", F.col("node_id").alias("leaf_id"), "node_id", F.lit(0).alias("up"))
-    step = 1
-    while not hops.isEmpty():
-        a, b = paths.alias("a"), hops.alias("b")
-        met = F.col("a.tree_id").eqNullSafe(F.col("b.tree_id")) & (F.col("a.node_id") == F.col("b.node_id"))
-        further = a.join(b, met).select("a.tree_id", "a.leaf_id", F.col("b.above").alias("node_id"), (F.col("a.up") + step).alias("up"))
-        a = hops.alias("a")
+def _climbs(links: DataFrame) -> list[DataFrame]:
+    """Tables of (tree_id, node_id, above, total), one for each power of two: ``above`` is the
+    node's ancestor that many steps up, null beyond the root, and ``total`` the scores from
+    the node up to, but without, ``above``. In the last one every node has reached its root."""
+    score = F.coalesce("score", F.lit(0.0)).alias("total")
+    climbs = [links.select("tree_id", "node_id", F.col("parent_id").alias("above"), score)]
+    while not (going := climbs[-1].where(F.col("above").isNotNull())).isEmpty():
+        a, b = going.alias("a"), climbs[-1].alias("b")
         met = F.col("a.tree_id").eqNullSafe(F.col("b.tree_id")) & (F.col("a.above") == F.col("b.node_id"))
-        paths = written(paths.unionByName(further), "reply-paths")
-        hops = written(a.join(b, met).select("a.tree_id", "a.node_id", "b.above"), "reply-hops")
-        step *= 2
+        twice = a.join(b, met).select("a.tree_id", "a.node_id", "b.above", (F.col("a.total") + F.col("b.total")).alias("total"))
+        climbs.append(written(climbs[-1].where(F.col("above").isNull()).unionByName(twice), "reply-climbs"))
+    return climbs
+
+
+def best_branches(links: DataFrame, branches: int) -> DataFrame:
+    """(tree_id, leaf_id, rank, node_id, up): the ``branches`` best leaves of each tree, ranked
+    from 1, with themselves and all their ancestors; ``up`` is the number of steps between.
+
+    Leaves are ranked by the scores of their whole path before any path is listed, so the
+    rows are those of the chosen paths, however many branches a tree has."""
+    climbs = _climbs(links)
+    parents = links.where(F.col("parent_id").isNotNull()).select("tree_id", F.col("parent_id").alias("node_id")).distinct()
+    same = climbs[-1]["tree_id"].eqNullSafe(parents["tree_id"]) & (climbs[-1]["node_id"] == parents["node_id"])
+    rank = F.row_number().over(Window.partitionBy("tree_id").orderBy(F.desc("total"), "node_id"))
+    leaves = climbs[-1].join(parents, same, "left_anti").withColumn("rank", rank).where(F.col("rank") <= branches)
+    paths = leaves.select("tree_id", F.col("node_id").alias("leaf_id"), "rank", "node_id", F.lit(0).alias("up"))
+    # The longest steps come first: most rows are then made by the last, shortest ones.
+    for power in reversed(range(len(climbs) - 1)):
+        a, b = paths.alias("a"), climbs[power].where(F.col("above").isNotNull()).alias("b")
+        met = F.col("a.tree_id").eqNullSafe(F.col("b.tree_id")) & (F.col("a.node_id") == F.col("b.node_id"))
+        here = F.struct(F.col("a.node_id").alias("node_id"), F.col("a.up").alias("up"))
+        there = F.struct(F.col("b.above").alias("node_id"), (F.col("a.up") + 2**power).alias("up"))
+        places = F.when(F.col("b.above").isNull(), F.array(here)).otherwise(F.array(here, there))
+        paths = a.join(b, met, "left").select("a.tree_id", "a.leaf_id", "a.rank", F.inline(places))
     return paths
 
 
-def best_branches(paths: DataFrame, links: DataFrame, branches: int) -> DataFrame:
-    """The paths of each tree's ``branches`` best leaves, with their ``rank`` from 1."""
-    scores = links.select(F.col("tree_id").alias("t"), F.col("node_id").alias("n"), F.coalesce("score", F.lit(0.0)).alias("score"))
-    met = F.col("tree_id").eqNullSafe(F.col("t")) & (F.col("node_id") == F.col("n"))
-    totals = paths.join(scores, met).groupBy("tree_id", "leaf_id").agg(F.sum("score").alias("total"))
-    rank = F.row_number().over(Window.partitionBy("tree_id").orderBy(F.desc("total"), "leaf_id"))
-    chosen = totals.withColumn("rank", rank).where(F.col("rank") <= branches)
-    a, b = paths.alias("a"), chosen.alias("b")
-    met = F.col("a.tree_id").eqNullSafe(F.col("b.tree_id")) & (F.col("a.leaf_id") == F.col("b.leaf_id"))
-    return a.join(b, met).select("a.*", "b.rank")
-
-
 def format_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     """(tree_id, leaf_id, rank, formatted, loss_spans) for the best branches of each tree.
 
@@ -100,7 +106,7 @@ def format_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     content = F.min(F.struct("parent_id", "role", "text", "score")).alias("m")
     unique = written(named.groupBy("tree_id", "node_id").agg(content).select("tree_id", "node_id", "m.*"), "messages")
     links = written(_links(unique), "reply-links")
-    chosen = best_branches(leaf_paths(links), links, branches)
+    chosen = best_branches(links, branches)
 
     text, role = escape(F.col("text")), F.col("role")
     opening = (
