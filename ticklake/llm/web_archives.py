@@ -2,8 +2,10 @@
 
 Every task writes one archive, a gzip member for each record, and a run: the index of its
 own captures, sorted by URL key and time. The runs are then merged outside memory. The key
-space is cut into ranges; a task merges one range of all runs with a loser tree and holds
-one row group of each run at a time. The result is one ordered history of all captures.
+space is cut into ranges; a task merges one range of the runs with a loser tree and holds
+one row group of each run at a time. No task opens more than ``FAN_IN`` runs: where there are
+more, passes before the last merge them into fewer, each of a narrower range. The result is
+one ordered history of all captures.
 
 Pages with equal payloads are stored once: the one with the largest id is a ``response``,
 the others are ``revisit`` records that point to it.
@@ -22,6 +24,7 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -36,6 +39,9 @@ CAPTURED_AT = "2026-01-01T00:00:00Z"
 RANGE_ROWS = 4_000
 RANGE_KEYS = 10_000
 GROUP_ROWS = 512
+#: Runs that one task merges at most, and captures that it writes to a merged run, about.
+FAN_IN = 64
+MERGED_ROWS = 1_000_000
 
 INDEX = pa.schema([("key", pa.string()), ("archive", pa.string()), ("offset", pa.int64()), ("length", pa.int64())])
 
@@ -183,6 +189,53 @@ def _part_of_run(path: str, low: str, high: str | None) -> Iterator[tuple]:
                     yield entry
 
 
+def _merged_run(paths: list[str], low: str, high: str | None, folder: str) -> str | None:
+    """Merge one range of some runs into a new run; null where they hold nothing in it."""
+    entries = iter(LoserTree(_part_of_run(p, low, high) for p in paths))
+    rows = list(islice(entries, GROUP_ROWS))
+    if not rows:
+        return None
+    store, base = open_store(folder)
+    store.create_dir(base)
+    name = f"{uuid.uuid4().hex}.run"
+    with pq.ParquetWriter(f"{base}/{name}", INDEX, filesystem=store) as run:
+        while rows:
+            run.write_table(pa.table([list(c) for c in zip(*rows)], schema=INDEX))
+            rows = list(islice(entries, GROUP_ROWS))
+    return f"{folder}/{name}"
+
+
+def _few_runs(spark: SparkSession, runs: list[str], cuts: list[str]) -> list[tuple[int, int, list[str]]]:
+    """Spans of ranges (first, end, runs) with at most ``FAN_IN`` runs each. Every pass merges
+    runs in groups and cuts the spans finer, so its tasks stay equally small."""
+    folder = new_folder(spark, "merged-runs")
+    ready, waiting = [], [(0, len(cuts), sorted(runs))]
+    while waiting:
+        tasks = []
+        for first, end, files in waiting:
+            if len(files) <= FAN_IN:
+                ready.append((first, end, files))
+                continue
+            step = max(1, MERGED_ROWS * len(files) // (RANGE_ROWS * FAN_IN))
+            for a in range(first, end, step):
+                z = min(a + step, end)
+                high = cuts[z] if z < len(cuts) else None
+                tasks += [(a, z, cuts[a], high, files[i : i + FAN_IN]) for i in range(0, len(files), FAN_IN)]
+        waiting = []
+        if tasks:
+
+            def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for batch in batches:
+                    for row in batch.to_pylist():
+                        run = _merged_run(row["runs"], row["low"], row["high"], folder)
+                        yield pa.RecordBatch.from_pydict({"first": pa.array([row["first"]], pa.int32()), "end": pa.array([row["end"]], pa.int32()), "run": pa.array([run], pa.string())})
+
+            spread = spark.createDataFrame(tasks, "first int, end int, low string, high string, runs array<string>").repartition(len(tasks))
+            merged = written(in_arrow(spread, merge, "first int, end int, run string"), "merged-runs").where("run IS NOT NULL")
+            waiting = [tuple(r) for r in merged.groupBy("first", "end").agg(F.array_sort(F.collect_list("run"))).collect()]
+    return ready
+
+
 def capture_histories(spark: SparkSession, archives: DataFrame) -> DataFrame:
     """All records in order of URL key and time, read back from the archives. Each partition
     holds one range of keys, and ``range_no`` orders them."""
@@ -195,13 +248,14 @@ def capture_histories(spark: SparkSession, archives: DataFrame) -> DataFrame:
     chosen = sorted(r.key for r in spark.read.parquet(*runs).select("key").where(sampled).collect())
     n = max(1, min(len(chosen), -(-total // RANGE_ROWS)))
     cuts = ["", *dict.fromkeys(chosen[len(chosen) * i // n] for i in range(1, n))]
-    ranges = [(i, low, high) for i, (low, high) in enumerate(zip(cuts, [*cuts[1:], None]))]
+    ends = [*cuts[1:], None]
+    ranges = [(i, cuts[i], ends[i], files) for first, end, files in _few_runs(spark, runs, cuts) for i in range(first, end)]
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 out = []
-                for key, archive, offset, length in LoserTree(_part_of_run(r, row["low"], row["high"]) for r in runs):
+                for key, archive, offset, length in LoserTree(_part_of_run(r, row["low"], row["high"]) for r in row["runs"]):
                     source = _source(archive)
                     source.seek(offset)
                     out.append(parse_record(source.read(length)) | {"range_no": row["range_no"], "url_key": key.split(" ")[0]})
@@ -210,7 +264,7 @@ def capture_histories(spark: SparkSession, archives: DataFrame) -> DataFrame:
                         out = []
                 yield pa.RecordBatch.from_pylist(out, HISTORY_ARROW)
 
-    spread = spark.createDataFrame(ranges, "range_no int, low string, high string").repartition(len(ranges))
+    spread = spark.createDataFrame(ranges, "range_no int, low string, high string, runs array<string>").repartition(max(1, len(ranges)))
     return in_arrow(spread, merge, HISTORY)
 
 
