@@ -278,6 +278,11 @@ def archive_dedupe(spark: SparkSession, base: str, out: str | None = None) -> Da
     return arc.write_version(arc.dedupe(tables.stock_archive(spark, base)), _out(spark, out, "archive-version"))
 
 
+def archive_clustering(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The archive written anew so that lookups by ticker or id read few of its files."""
+    return arc.write_clustered(tables.stock_archive(spark, base).select(*arc.ARCHIVE_COLUMNS), _out(spark, out, "clustered-archive"))
+
+
 def republish_archive_to_topic(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Archive rows as topic messages; messages and refused ids are written under ``out``."""
     configure(spark)

@@ -3,6 +3,9 @@ republishing to the topic."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,11 @@ TICK_CONTENT = ["ticker", "price", "volume", "created_at"]
 ARCHIVE_COLUMNS = ["id", *TICK_CONTENT]
 # Offsets are ranked in blocks of this many positions when numbering insert batches.
 OFFSET_BLOCK = 1 << 16
+# Lists of at most this many ids are looked up by equality.
+EQUAL_IDS = 100
+# Rows in one file of a clustered archive, about, and the largest Bloom filter of its columns.
+CLUSTERED_FILE_ROWS = 1_000_000
+BLOOM_BYTES = 2 << 20
 
 
 def lookup_by_ticker(archive: DataFrame, ticker: str) -> DataFrame:
@@ -27,9 +35,12 @@ def lookup_by_ids(archive: DataFrame, ids: DataFrame | list[int]) -> DataFrame:
 
     The ids are de-duplicated and semi-joined; adaptive execution broadcasts them when
     their measured size is small and shuffles both sides on ``id`` otherwise. For a list,
-    the range it spans is pushed into the scan as well.
+    the range it spans is pushed into the scan as well. A short list becomes equalities
+    instead: those reach the Bloom filters of a clustered archive.
     """
     if isinstance(ids, list):
+        if 0 < len(ids) <= EQUAL_IDS:
+            return archive.where(reduce(or_, [F.col("id") == i for i in ids])).select(*ARCHIVE_COLUMNS)
         archive = archive.where(F.col("id").between(min(ids, default=0), max(ids, default=-1)))
         ids = archive.sparkSession.createDataFrame([(i,) for i in ids], "id long")
     wanted = ids.select(F.col(ids.columns[0]).cast("long").alias("id")).distinct()
@@ -120,6 +131,22 @@ def write_version(rows: DataFrame, dest: str) -> DataFrame:
     return rows.sparkSession.read.parquet(dest)
 
 
+def write_clustered(archive: DataFrame, dest: str, file_rows: int = CLUSTERED_FILE_ROWS) -> DataFrame:
+    """Write the archive as a new table version in which lookups read few files.
+
+    Rows are ordered by ticker and id over all files, so a ticker lies in neighbouring files,
+    a busy one in several. An id may be in any of them; each file has a Bloom filter of its
+    ids and tickers, by which Spark's reader leaves out nearly all that do not hold a match.
+    """
+    files = -(-archive.count() // file_rows) or 1
+    writer = archive.repartitionByRange(files, "ticker", "id").sortWithinPartitions("ticker", "id").write
+    for column in ("id", "ticker"):
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
+    writer = writer.option("parquet.bloom.filter.adaptive.enabled", "true").option("parquet.bloom.filter.max.bytes", str(BLOOM_BYTES))
+    writer.mode("errorifexists").parquet(dest)
+    return archive.sparkSession.read.schema(archive.schema).parquet(dest)
+
+
 def count_batches(ticks: DataFrame, size: int = 50) -> DataFrame:
     """Consecutive insert batches of ``size`` records per partition, in offset order.
 
