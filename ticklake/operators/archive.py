@@ -96,20 +96,22 @@ def daily_bars(archive: DataFrame) -> DataFrame:
     )
 
 
-def as_logs(archive: DataFrame, as_of: str, max_age_s: float, max_len: int, materialize=None) -> DataFrame:
+def as_logs(archive: DataFrame, as_of: str, max_age_s: float, max_len: int, materialize) -> DataFrame:
     """The archive's recent ticks as ticker logs, in the shape of a log export, with the
     ``id`` of the archive row and the ``position`` in the log.
 
     Ticks that the live path would reject are left out. A log follows the order in which
     its ticks were archived: every entry arrives at ``as_of``, numbered by archive id.
+
+    Positions are counted within ranges of ids that Spark makes equally large, whether ids
+    are dense or far apart. ``materialize`` (a checkpoint) fixes the ranges for both reads.
     """
     end = F.unix_micros(F.lit(as_of).cast("timestamp"))
     at = F.unix_micros(F.col("created_at").cast("timestamp"))
     complete = F.col("ticker").isNotNull() & F.col("volume").isNotNull() & F.col("price").isNotNull() & ~F.isnan("price")
     rows = dedupe(archive).where(complete & at.between(end - int(max_age_s * 1_000_000), end))
-    if materialize:
-        rows = materialize(rows)
-    ranked = positions(rows, ["ticker"], ["id"], F.floor(F.col("id") / OFFSET_BLOCK))
+    rows = materialize(rows.repartitionByRange("id").withColumn("_range", F.spark_partition_id()))
+    ranked = positions(rows, ["ticker"], ["id"], F.col("_range"))
     cut = rows.groupBy("ticker").agg(F.greatest(F.count("*") - max_len, F.lit(0)).alias("_cut"))
     kept = ranked.join(cut, "ticker").where(F.col("position") > F.col("_cut"))
     return kept.select(
