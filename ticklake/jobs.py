@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.payload import TICK_FIELDS, with_tick_fields
 from ticklake.operators import archive as arc
-from ticklake.operators import logs, offsets, reads, receipts, records, retention, sessions
+from ticklake.operators import correlations, logs, offsets, reads, receipts, records, recovery, retention, sessions
 from ticklake.session import configure, materialize, scratch_path
 from ticklake.sources import tables
 from ticklake.sources.topic import TopicSource, write_messages
@@ -38,6 +38,7 @@ TRIM_MAX_LEN = 1_000_000
 MAX_AGE_S = 86_400
 TTL_S = 86_400
 REPLAY_PARTITION = 3
+MIN_COMMON_DAYS = 10
 LIVE_ENTRY = ["partition", "offset", "stream_key", "entry_id", "price", "volume", "created_at"]
 
 
@@ -299,6 +300,12 @@ def archive_daily_bars(spark: SparkSession, base: str) -> DataFrame:
     return arc.daily_bars(tables.stock_archive(spark, base))
 
 
+def ticker_correlations(spark: SparkSession, base: str, min_days: int = MIN_COMMON_DAYS) -> DataFrame:
+    """How closely the daily price changes of each pair of tickers follow each other."""
+    configure(spark)
+    return correlations.correlations(arc.daily_bars(tables.stock_archive(spark, base)), min_days, materialize)
+
+
 def archive_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Per partition, the offset ranges accepted on the topic but missing from the archive."""
     configure(spark)
@@ -324,6 +331,32 @@ def archive_repair(spark: SparkSession, base: str, out: str | None = None) -> Da
     return spark.read.schema(consumers.ARCHIVE_SCHEMA).parquet(f"{dest}/batch_id={run}")
 
 
+def quarantine_recovery(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Archive the quarantined ticks of which only a number's notation was wrong; returns
+    every record looked at, and whether it was recovered.
+
+    Recovered rows go to ``<out>/archive``, each with its own receipt as in
+    ``archive_repair``; the others stay in ``<out>/quarantine``. Run again under the same
+    ``out``, the job writes only what is not there yet.
+    """
+    configure(spark)
+    dest = _out(spark, out, "recovery")
+    run = time.time_ns()
+    archive, quarantine = f"{dest}/archive", f"{dest}/quarantine"
+    position = "partition int, offset long"
+    known = tables.read_table(spark, base, "archive_receipts").select(*receipts.RECORD)
+    known = known.unionByName(consumers.earlier_rows(spark, archive, run, position))
+    rejected = records.classified(_topic(spark, base), live=False, keep=("value",)).where(F.col("reason").isin(*recovery.MENDABLE))
+    mended = materialize(recovery.mend(receipts.unarchived(rejected, known)))
+    rows = records.assign_archive_ids(mended.where("recovered")).select(*consumers.ARCHIVE_COLUMNS)
+    rows = receipts.in_batches(rows, consumers.ARCHIVE_INSERT_BATCH, materialize).withColumn("written_at", F.current_timestamp())
+    left = mended.where("NOT recovered").select(*consumers.QUARANTINE_COLUMNS)
+    left = left.join(consumers.earlier_rows(spark, quarantine, run, position), receipts.RECORD, "left_anti")
+    for part, folder in ((rows, archive), (left, quarantine)):
+        consumers.with_retries(lambda: consumers.overwrite_batch(part, folder, run), consumers.ARCHIVE_RETRY_DELAYS_S)
+    return mended.select(*receipts.RECORD, "reason", "recovered", *TICK_FIELDS)
+
+
 def rebuild_logs_from_archive(
     spark: SparkSession, base: str, as_of: str = AS_OF, max_age_s: float = MAX_AGE_S, max_len: int = TRIM_MAX_LEN, out: str | None = None
 ) -> DataFrame:

@@ -34,6 +34,7 @@ def default_parameters() -> dict[str, object]:
         "max_age_ms": jobs.MAX_AGE_S * 1000,
         "ttl_ms": jobs.TTL_S * 1000,
         "partition": jobs.REPLAY_PARTITION,
+        "min_days": jobs.MIN_COMMON_DAYS,
     }
 
 
@@ -47,6 +48,7 @@ def oracle_sql(params: dict[str, object] | None = None) -> dict[str, str]:
     p["entries"] = _read("_entries")
     p["entries_as_of"] = _read("_entries_as_of").format(**p)
     p["expired"] = _read("_expired").format(**p)
+    p["bars"] = _read("archive_daily_bars")
     out = {}
     for path in sorted(SQL_DIR.glob("*.sql")):
         if not path.stem.startswith("_"):
