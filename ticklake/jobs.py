@@ -22,7 +22,7 @@ from ticklake.operators import correlations, logs, offsets, reads, receipts, rec
 from ticklake.session import configure, materialize, scratch_path
 from ticklake.sources import tables
 from ticklake.sources.topic import TopicSource, write_messages
-from ticklake.streaming import consumers, merged_log, store_sync, summaries, views
+from ticklake.streaming import consumers, merged_log, overdue, store_sync, summaries, views
 from ticklake.functions.timefmt import epoch_to_live_text
 
 # Default parameters: the busiest symbol, a snapshot id and a moment inside the feed's week.
@@ -36,6 +36,7 @@ ACTIVE_AS_OF = "2026-03-05T12:00:00"
 PAGE_SIZE = 100
 TRIM_MAX_LEN = 1_000_000
 MAX_AGE_S = 86_400
+ARCHIVE_WAIT_S = 3600
 TTL_S = 86_400
 REPLAY_PARTITION = 3
 MIN_COMMON_DAYS = 10
@@ -779,6 +780,19 @@ def live_log_expiry(spark: SparkSession, base: str, ttl_s: float = TTL_S, as_of:
     return summaries.lives(spans, ttl_ms, as_of_ms).select("stream_key", "life", "first_ms", "last_ms", "entries", "expired_ms")
 
 
+def overdue_archive_writes(spark: SparkSession, base: str, wait_s: float = ARCHIVE_WAIT_S, out: str | None = None) -> DataFrame:
+    """Ticks that were not in the archive within ``wait_s`` of being published, from alerts
+    raised while topic and receipts are read as streams."""
+    configure(spark)
+    dest = _out(spark, out, "overdue")
+    receipts_path = f"{base}/archive_receipts.parquet*"
+    query = overdue.start_overdue_alerts(
+        spark, landed_topic(base), receipts_path, dest, f"{dest}/_checkpoint", wait_s, base_path=base, trigger=None
+    )
+    query.awaitTermination()
+    return overdue.standing_alerts(spark, dest)
+
+
 def keyed_store_sync(spark: SparkSession, base: str, ttl_s: int = 86_400) -> DataFrame:
     """The commands the live consumer sends to the keyed stream store for every accepted
     tick: per key, appends in offset order and the expiry reset, grouped into pipelines.
