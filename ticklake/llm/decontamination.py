@@ -35,7 +35,6 @@ from pyspark.sql import functions as F
 from ticklake.llm.files import in_arrow, new_folder, open_store
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-UPPER = {c: c + 32 for c in range(65, 91)}
 WINDOW = 13
 #: A document is contaminated when at least one in this many of its words is hit.
 HIT_SHARE = 20
@@ -48,7 +47,7 @@ SAMPLED = 8
 
 def _lower(text: str) -> str:
     """ASCII letters in lower case; other letters, and all positions, stay as they are."""
-    return text.lower() if text.isascii() else text.translate(UPPER)
+    return text.encode().lower().decode()
 
 
 def words_of(text: str | None) -> list[str]:
@@ -223,33 +222,33 @@ def _shard_hits(texts: list[np.ndarray], numbers: dict[str, int], parts: list[st
     items: list[set[str]] = [set() for _ in texts]
     ends = np.cumsum([len(t) + 1 for t in texts])
     # Number 1 divides documents and stands for words the benchmark does not know.
-    words = np.concatenate([part for t in texts for part in (t, [1])])
-    cover = np.zeros(len(words) + 1, np.int64)
+    divider = np.ones(1, np.int32)
+    words = np.concatenate([part for t in texts for part in (t, divider)])
+    cover = np.zeros(len(words) + 1, np.int32)
 
     def result() -> tuple[list[np.ndarray], list[set[str]]]:
         return [hit[:-1] for hit in np.split(np.cumsum(cover[:-1]) > 0, ends[:-1])], items
 
     def in_shard(phrases: Phrases) -> np.ndarray:
-        return np.fromiter((numbers.get(w, 1) for w in phrases.words), np.int64, len(phrases.words))
+        return np.fromiter((numbers.get(w, 1) for w in phrases.words), np.int32, len(phrases.words))
 
-    never = np.iinfo(np.int64).max
-    shortest = np.full(len(numbers) + 2, never)
+    never = np.iinfo(np.int32).max
+    shortest = np.full(len(numbers) + 2, never, np.int32)
     for path in parts:
         phrases = _read_phrases(path)
         own = in_shard(phrases)
         shortest[own] = np.minimum(shortest[own], phrases.shortest)
     shortest[:2] = never
     known = shortest < never
-    renumbered = np.where(known, np.cumsum(known) + 1, 1)
-    words, shortest = renumbered[words], np.concatenate([[never, never], shortest[known]])
+    renumbered = np.where(known, np.cumsum(known) + 1, 1).astype(np.int32)
+    words, shortest = renumbered[words], np.concatenate([shortest[:2], shortest[known]])
 
     edge = np.flatnonzero(words == 1)
-    run = np.repeat(np.diff(edge, prepend=-1), np.diff(edge, prepend=-1)) - 1
-    useful = (words > 1) & (run >= shortest[words])
-    # A run stays whole if any of its words may start or continue a phrase that fits in it.
-    number = np.repeat(np.arange(len(edge)), np.diff(edge, prepend=-1))
-    keep = np.bincount(number[useful], minlength=len(edge)).astype(bool)[number]
-    places = np.flatnonzero(keep)
+    run = np.diff(edge, prepend=-1)
+    # A run stays whole if any of its words may start or continue a phrase that fits in it;
+    # the divider after it, which no phrase holds, never may.
+    keep = np.minimum.reduceat(shortest[words], edge - run + 1) < run
+    places = np.flatnonzero(np.repeat(keep, run))
     if not len(places):
         return result()
     index = FMIndex(words[places], len(shortest))
@@ -284,7 +283,7 @@ def _shards(batches: Iterator[pa.RecordBatch], parts: list[str]) -> Iterator[tup
         first = 0
         for i, text in enumerate(batch.column("text")):
             words = words_of(text.as_py())
-            texts.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
+            texts.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
             held += len(words) + 1
             if held >= SHARD_WORDS:
                 rows.append(batch.slice(first, i + 1 - first))
