@@ -15,7 +15,7 @@ import pyarrow as pa
 LENGTH = 5
 #: Bits of a shingle's hash. Above them is room for the number of its text in a slice.
 BITS = 48
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 SLICE_TEXTS = 2 ** (64 - BITS) - 1
 
 BASE = 0x9E3779B97F4A7C15
@@ -43,7 +43,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 def _words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each word starts, and its hash."""
     size = len(data)
-    ups, downs = _powers(1 << max(21, (size + 1).bit_length()))
+    ups, downs = _powers(1 << max(SLICE_BYTES.bit_length(), (size + 1).bit_length()))
     blank = SPACE[data]
     before = np.concatenate([[True], blank[:-1]])
     starts, ends = np.flatnonzero(before & ~blank), np.flatnonzero(~before & blank)

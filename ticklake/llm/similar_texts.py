@@ -32,7 +32,7 @@ from ticklake.llm.shingles import BITS, mix, shingle_sets
 from ticklake.llm.signature_tree import linked
 
 PERCENT = 80
-#: Shingles in one packed row, about.
+#: Shingles and texts in one packed row, about.
 PACK = 200_000
 #: Sets that one task compares with each other, and their shingles, about; larger blocks are split.
 PART = 2_000
@@ -78,24 +78,27 @@ def packed_sets(docs: DataFrame, percent: int) -> DataFrame:
     """Rows for many documents each: their ids, nodes and set sizes, and the shingles with
     the smallest hashes of every node."""
 
+    def packed(held: list[tuple]) -> pa.RecordBatch:
+        ids, sizes, nodes, part, small = map(np.concatenate, zip(*held))
+        row = [uuid.uuid4().int >> 65], [ids], [nodes], [sizes], [part], [_packed(small)]
+        kinds = pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()
+        return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(row, kinds)], ["pack", "ids", "nodes", "sizes", "parts", "shingles"])
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
         for batch in batches:
-            ids, held, count = batch.column(0), [], 0
             for first, sizes, shingles in shingle_sets(batch.column(1)):
                 nodes, ends = _nodes(sizes, shingles), np.cumsum(sizes)
                 part = np.where(sizes > 0, sizes - _least_overlap(sizes, percent) + _spare(sizes), 0)
                 rank = np.arange(len(shingles)) - np.repeat(ends - sizes, sizes)
                 small = shingles[rank < np.repeat(part, sizes)] >> np.uint64(BITS - 8 * KEY_BYTES)
-                held.append((sizes, nodes, part, small))
-                count += len(small)
-                last = first + len(sizes)
-                if count >= PACK or last == len(ids):
-                    sizes, nodes, part, small = map(np.concatenate, zip(*held))
-                    own = ids.slice(last - len(sizes), len(sizes))
-                    row = [uuid.uuid4().int >> 65], [own.to_pylist()], [nodes], [sizes], [part], [_packed(small)]
-                    kinds = pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()
-                    yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(row, kinds)], ["pack", "ids", "nodes", "sizes", "parts", "shingles"])
+                held.append((np.array(batch.column(0).slice(first, len(sizes)).to_pylist(), dtype=object), sizes, nodes, part, small))
+                count += len(small) + len(sizes)
+                if count >= PACK:
+                    yield packed(held)
                     held, count = [], 0
+        if held:
+            yield packed(held)
 
     schema = "pack long, ids array<long>, nodes array<long>, sizes array<long>, parts array<long>, shingles binary"
     return in_arrow(_padded(docs, "doc_id"), pack, schema)
